@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.address import address_fields
-from aerolith.operators.joins import sized_broadcast
 
 EARTH_RADIUS_KM = 6371.0
 DEFAULT_MAX_KM = 50.0
@@ -102,7 +101,9 @@ def nearest_places(points: DataFrame, places: DataFrame, max_km: float = DEFAULT
     pts = point_cells(points.select("lat", "lon").distinct(), max_km, radius_km)
     cells = place_cells(places.select("place_id", "lat", "lon"), max_km, radius_km).select(
         "place_id", F.col("lat").alias("_plat"), F.col("lon").alias("_plon"), "_band", "_col")
-    cand = (sized_broadcast(pts).join(cells, ["_band", "_col"])
+    # The point side is a few cells per station; the planner's size
+    # statistics broadcast it while it is small, and shuffle both sides beyond.
+    cand = (pts.join(cells, ["_band", "_col"])
             .withColumn("distance_km", haversine_km(F.col("lat"), F.col("lon"),
                                                     F.col("_plat"), F.col("_plon"), radius_km))
             .filter(F.col("distance_km") <= F.lit(float(max_km))))
@@ -127,7 +128,7 @@ def split_cached(points: DataFrame, cache: DataFrame) -> DataFrame:
     pts = points.select("lat", "lon").distinct()
     cached = cache.select("lat", "lon", *ADDRESS_FIELDS).dropDuplicates(["lat", "lon"]).withColumn(
         "hit", F.lit(True))
-    out = pts.join(sized_broadcast(cached), ["lat", "lon"], "left")
+    out = pts.join(cached, ["lat", "lon"], "left")
     return out.select("lat", "lon", F.coalesce(F.col("hit"), F.lit(False)).alias("hit"),
                       *ADDRESS_FIELDS)
 

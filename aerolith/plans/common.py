@@ -22,8 +22,10 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_table(spark: SparkSession, root: str, first_year: int = FIRST_YEAR,
                    last_year: int = LAST_YEAR) -> DataFrame:
-    """Holiday calendar expanded from ``holiday_rules``."""
-    return holiday_calendar(read_table(spark, root, "holiday_rules"), first_year, last_year)
+    """Holiday calendar expanded from ``holiday_rules``, checkpointed once
+    (it is a few hundred rows, bounded by the year range)."""
+    return holiday_calendar(read_table(spark, root, "holiday_rules"), first_year,
+                            last_year).checkpoint(eager=True)
 
 
 def add_calendar(df: DataFrame, holidays: DataFrame, ts: str = "obsdate",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aerolith.functions.coords import with_lat_lon
 from aerolith.operators import geo
-from aerolith.operators.joins import ambiguous_station_ids, sized_broadcast
+from aerolith.operators.joins import ambiguous_station_ids
 from aerolith.schema import STATION_COLUMNS
 from aerolith.sources.sinks import write_dimension_csv, write_parquet
 from aerolith.sources.tables import normalize_headers, read_table
@@ -53,13 +53,15 @@ def enrich(station_info: DataFrame, cache: DataFrame, gazetteer: DataFrame,
         st = st.withColumn("stationname", F.lit(None).cast("string"))
     addr = point_addresses(located_points(st), cache, gazetteer, max_km).select(
         "lat", "lon", *[F.col(k).alias(v) for k, v in EN_FIELDS.items()])
-    out = st.join(sized_broadcast(addr), ["lat", "lon"], "left")
+    out = st.join(addr, ["lat", "lon"], "left")
     return out.select(F.col("stationid").cast("string"), *STATION_COLUMNS)
 
 
 def enriched_stations(spark: SparkSession, root: str) -> DataFrame:
+    """The station dimension, computed once and checkpointed to the shared
+    checkpoint folder so later joins and size checks reuse it."""
     return enrich(read_table(spark, root, "station_info"), read_table(spark, root, "geocache"),
-                  read_table(spark, root, "gazetteer"))
+                  read_table(spark, root, "gazetteer")).checkpoint(eager=True)
 
 
 def run_enrichment(spark: SparkSession, station_info: DataFrame, cache_paths: list[str],
