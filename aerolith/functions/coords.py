@@ -20,9 +20,16 @@ ASCII_FORM = "0123456789.,-"
 _PAIR = r"(?U)^\(?\s*([-0-9.]+)\s*,\s*([-0-9.]+)"
 
 
+# White space removed from both ends of text fields: ASCII white space, the
+# Unicode space separators, line and paragraph separators, and the
+# ideographic space used in Japanese text.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003"
+               "\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_unicode(text: Column) -> Column:
     """Drop leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def clean_geolocation(text: Column) -> Column:

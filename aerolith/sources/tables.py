@@ -65,3 +65,17 @@ def read_export(spark: SparkSession, path: str, n: int = 2,
     if order_by:
         df = df.orderBy(*order_by)
     return df.limit(n)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan has too few splits.
+
+    A single large file with one row group is read by one task; for per-row
+    heavy work (text typing) that task would do everything. The partition
+    count is known from planning alone. Inputs that already have enough
+    splits are returned unchanged, so no shuffle is added at scale.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
