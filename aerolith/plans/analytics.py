@@ -19,7 +19,10 @@ from aerolith.functions.labels import GUIDELINES, level_name, level_rank, ratio_
 from aerolith.operators.joins import sized_broadcast, unique_stations, with_holiday
 from aerolith.operators.quantiles import exact_quantiles
 from aerolith.operators.windows import daily_station_means
+from aerolith.plans import calendar as _calendar_sql
 from aerolith.plans import common
+from aerolith.plans import features as _features_sql
+from aerolith.plans import stations as _stations_sql
 from aerolith.plans.features import DAILY, co_rolling_8h, guideline_labels_frame
 from aerolith.plans.stations import enriched_stations
 from aerolith.schema import MEASURES, QUINTILE_PROBS
@@ -369,3 +372,42 @@ SELECT stationid, CAST(year(obsdate) AS INT) AS year,
        quantile_cont(no2, [0.2, 0.4, 0.6, 0.8]) AS no2_q
 FROM readings WHERE obsdate IS NOT NULL GROUP BY 1, 2
 """
+
+DAILY_WORST_LABEL_SQL = f"""
+WITH g AS ({_features_sql.GUIDELINE_LABELS_SQL}),
+r AS (SELECT stationid, CAST(obsdate AS DATE) AS date, count(*) AS n_rows,
+        {', '.join(f"max({_rank_sql(p + '_label')}) AS r_{p}" for p in GUIDELINE_POLLUTANTS)}
+      FROM g WHERE obsdate IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT *, greatest({', '.join(f'r_{p}' for p in GUIDELINE_POLLUTANTS)}) AS worst FROM r)
+SELECT stationid, date, {_name_sql('worst')} AS worst_label,
+       list_filter([{', '.join(f"CASE WHEN r_{p} = worst THEN '{p}' END" for p in sorted(GUIDELINE_POLLUTANTS))}],
+                   lambda x: x IS NOT NULL) AS pollutants, n_rows
+FROM w
+"""
+
+HOLIDAY_EFFECT_NO2_SQL = f"""
+WITH h AS (SELECT DISTINCT date FROM ({_calendar_sql.HOLIDAY_CALENDAR_SQL}))
+SELECT stationid,
+       CASE WHEN CAST(obsdate AS DATE) IN (SELECT date FROM h) THEN 'holiday'
+            WHEN dayofweek(obsdate) IN (0, 6) THEN 'weekend' ELSE 'workday' END AS day_kind,
+       avg(no2) AS no2_mean, count(*) AS n_rows
+FROM readings WHERE obsdate IS NOT NULL AND no2 IS NOT NULL GROUP BY 1, 2
+"""
+
+PREFECTURE_DAILY_PM25_SQL = f"""
+WITH u AS ({_stations_sql.UNIQUE_STATIONS_SQL}),
+d AS (SELECT stationid, CAST(obsdate AS DATE) AS date, avg(pm25) AS m FROM readings
+      WHERE obsdate IS NOT NULL GROUP BY 1, 2)
+SELECT u.prefecture_en, d.date, avg(d.m) AS mean_pm25, count(*) AS n_stations, max(d.m) AS max_pm25
+FROM d LEFT JOIN u USING (stationid) WHERE d.m IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_NO2_STATIONS_SQL = f"""
+WITH u AS ({_stations_sql.UNIQUE_STATIONS_SQL}),
+a AS (SELECT stationid, CAST(year(obsdate) AS INT) AS year, avg(no2) AS no2_mean FROM readings
+      WHERE obsdate IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT u.prefecture_en, a.year, a.stationid, a.no2_mean,
+             CAST(rank() OVER (PARTITION BY u.prefecture_en, a.year ORDER BY a.no2_mean DESC) AS INT) AS rank
+      FROM a LEFT JOIN u USING (stationid) WHERE a.no2_mean IS NOT NULL AND NOT isnan(a.no2_mean))
+SELECT * FROM k WHERE rank <= 3
+"""

@@ -136,20 +136,24 @@ _GEO_TEXT = ("regexp_replace(translate(geolocation, '０１２３４５６７８
              "'^[\\s　]+|[\\s　]+$', '', 'g')")
 _GEO_PAIR = "'^\\(?[\\s　]*([-0-9.]+)[\\s　]*,[\\s　]*([-0-9.]+)'"
 
-STATION_COORDINATES_SQL = f"""
-WITH t AS (SELECT stationid, geolocation, {_GEO_TEXT} AS g FROM station_info),
-p AS (SELECT stationid, geolocation,
+def _coordinates_sql(extra: str = "") -> str:
+    return f"""
+WITH t AS (SELECT stationid, {extra} geolocation, {_GEO_TEXT} AS g FROM station_info),
+p AS (SELECT stationid, {extra} geolocation,
         CASE WHEN regexp_matches(g, {_GEO_PAIR}) THEN TRY_CAST(regexp_extract(g, {_GEO_PAIR}, 1) AS DOUBLE) END AS a,
         CASE WHEN regexp_matches(g, {_GEO_PAIR}) THEN TRY_CAST(regexp_extract(g, {_GEO_PAIR}, 2) AS DOUBLE) END AS b
       FROM t),
-v AS (SELECT stationid, geolocation, CASE WHEN a IS NOT NULL AND b IS NOT NULL THEN a END AS a,
+v AS (SELECT stationid, {extra} geolocation, CASE WHEN a IS NOT NULL AND b IS NOT NULL THEN a END AS a,
              CASE WHEN a IS NOT NULL AND b IS NOT NULL THEN b END AS b FROM p)
-SELECT stationid, geolocation,
+SELECT stationid, {extra} geolocation,
        CASE WHEN abs(a) > 90 AND abs(b) <= 90 THEN b ELSE a END AS lat,
        CASE WHEN abs(a) > 90 AND abs(b) <= 90 THEN a ELSE b END AS lon
 FROM v
 """
 
+
+STATION_COORDINATES_SQL = _coordinates_sql()
+
 GAZETTEER_ADDRESSES_SQL = """
 SELECT place_id,
   coalesce(nullif(address['state'], ''), nullif(address['province'], ''), nullif(address['region'], '')) AS prefecture,
@@ -184,3 +188,38 @@ FROM {_POINTS_SQL} p LEFT JOIN b USING (lat, lon)
 LEFT JOIN w ON w.lat = p.lat AND w.lon = p.lon AND w.place_id = b.place_id
 LEFT JOIN a ON a.place_id = b.place_id
 """
+
+_POINT_ADDRESS_SQL = f"""
+SELECT p.lat, p.lon,
+  CASE WHEN c.hit THEN c.prefecture ELSE n.prefecture END AS prefecture_en,
+  CASE WHEN c.hit THEN c.city ELSE n.city END AS city_en,
+  CASE WHEN c.hit THEN c.street ELSE n.street END AS street_en,
+  CASE WHEN c.hit THEN c.pincode ELSE n.pincode END AS pincode
+FROM ({GEOCACHE_SPLIT_SQL}) c JOIN {_POINTS_SQL} p ON p.lat = c.lat AND p.lon = c.lon
+LEFT JOIN ({NEAREST_PLACE_SQL}) n ON n.lat = p.lat AND n.lon = p.lon
+"""
+
+ENRICH_STATIONS_SQL = f"""
+SELECT s.stationid, s.stationname, a.prefecture_en, a.city_en, a.street_en, a.pincode, s.lat, s.lon
+FROM ({_coordinates_sql("stationname,")}) s
+LEFT JOIN ({_POINT_ADDRESS_SQL}) a ON a.lat = s.lat AND a.lon = s.lon
+"""
+
+AMBIGUOUS_STATIONS_SQL = f"""
+WITH e AS ({ENRICH_STATIONS_SQL}),
+v AS (SELECT stationid, count(*) AS n_variants FROM (SELECT DISTINCT * FROM e) GROUP BY 1)
+SELECT stationid, (SELECT count(*) FROM e WHERE e.stationid = v.stationid) AS n_rows, n_variants
+FROM v WHERE n_variants >= 2
+"""
+
+UNIQUE_STATIONS_SQL = f"""
+SELECT * FROM (SELECT DISTINCT * FROM ({ENRICH_STATIONS_SQL}))
+WHERE stationid NOT IN (SELECT stationid FROM ({AMBIGUOUS_STATIONS_SQL}))
+"""
+
+GEOCACHE_REFRESH_SQL = f"""
+SELECT lat, lon, prefecture, city, street, pincode FROM geocache
+UNION ALL
+SELECT n.lat, n.lon, n.prefecture, n.city, n.street, n.pincode
+FROM ({NEAREST_PLACE_SQL}) n ANTI JOIN geocache c ON c.lat = n.lat AND c.lon = n.lon
+"""
