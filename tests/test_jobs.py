@@ -139,3 +139,20 @@ def test_plan_has_no_python_udf_or_cartesian(spark, sf0001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "_bucket" in plan
+
+
+def test_latest_upsert_is_idempotent_and_revises(spark, sf0001, tmp_out):
+    from aerolith.plans import quality
+    from aerolith.schema import READING_COLUMNS
+    rd = read_table(spark, sf0001, "readings").select(*READING_COLUMNS)
+    first, second = rd.randomSplit([0.6, 0.4], seed=3)
+    table = f"{tmp_out}/latest"
+    quality.upsert_latest(spark, first, table)
+    quality.upsert_latest(spark, second, table)
+    want = quality.latest_readings(spark, sf0001)
+    got = quality.read_merged_latest(spark, table).select(*want.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    quality.upsert_latest(spark, rd, table)
+    again = quality.read_merged_latest(spark, table).select(*want.columns)
+    assert again.count() == want.count() and again.exceptAll(want).count() == 0
