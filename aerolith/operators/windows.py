@@ -52,6 +52,11 @@ def station_time_means(
     copies = df.withColumn(
         "_bucket", F.explode(F.array_distinct(F.array(home, spill)))).withColumn(
         "_home", F.coalesce(F.col("_bucket") == home, F.lit(True))).withColumn("_salt", salt)
+    # A copy only feeds the next day's rolling frames: it keeps the key, the
+    # time and the rolled measures, and ships NULL for everything else.
+    needed = {key, ts, *rolling.values(), "_bucket", "_home", "_salt"}
+    copies = copies.select(*[F.col(c) if c in needed else F.when(F.col("_home"), F.col(c)).alias(c)
+                             for c in copies.columns])
     part = Window.partitionBy(key, "_bucket", "_salt")
     frame = part.orderBy(epoch_micros(F.col(ts))).rangeBetween(
         -int(lookback_hours) * HOUR_MICROS, 0)
