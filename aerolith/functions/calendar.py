@@ -82,6 +82,11 @@ def time_id(ts: Column) -> Column:
                     F.lpad(hour_of(ts).cast("string"), 2, "0"))
 
 
+def iso_date(d: Column) -> Column:
+    """A date as yyyy-MM-dd text (read back with ``cast('date')``)."""
+    return F.date_format(d, "yyyy-MM-dd")
+
+
 def station_id(stationid: Column) -> Column:
     """'S' + station id, e.g. S01101010; NULL stays NULL."""
     return F.concat(F.lit("S"), stationid)

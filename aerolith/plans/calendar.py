@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolith.functions.calendar import iso_date
 from aerolith.operators.holidays import base_dates, derived_days
 from aerolith.operators.holidays import holiday_calendar as expand_rules
 from aerolith.plans import common
@@ -30,7 +31,7 @@ def run_calendar(spark: SparkSession, rules: DataFrame, out_csv: str,
     in a single part file) and return its row count."""
     cal = expand_rules(rules, first_year, last_year)
     return write_dimension_csv(cal.coalesce(1).select(
-        F.date_format("date", "yyyy-MM-dd").alias("date"), "holiday_name"), out_csv)
+        iso_date(F.col("date")).alias("date"), "holiday_name"), out_csv)
 
 
 # ---------------------------------------------------------------- reference SQL

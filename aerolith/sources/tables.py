@@ -50,6 +50,11 @@ def normalize_headers(df: DataFrame, required: list[str] | None = None) -> DataF
     return out
 
 
+def recast_key(df: DataFrame, key: str = "stationid") -> DataFrame:
+    """The key cast to text and moved first; every other column kept in order."""
+    return df.select(F.col(key).cast("string").alias(key), *[c for c in df.columns if c != key])
+
+
 def read_dimension_csv(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
     """Read a headered dimension CSV as text, then cast each named column."""
     df = read_raw_csv(spark, path, list(schema))

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 TABLES = ["readings", "raw_readings", "station_info", "geocache", "gazetteer", "holiday_rules"]
 
@@ -61,7 +62,7 @@ def _close(a, b, rel=1e-9, abs_tol=1e-12) -> bool:
 
 def assert_same(spark_df, root: str, sql: str) -> int:
     cols, expected = duck_rows(root, sql)
-    got_df = spark_df.select(*cols)
+    got_df = spark_df.select(*[F.col(f"`{c}`") for c in cols])
     got = [tuple(r) for r in got_df.collect()]
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     got_s = sorted(([_norm(v) for v in r] for r in got), key=lambda r: _key_n(r))

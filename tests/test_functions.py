@@ -196,3 +196,12 @@ def test_clean_id(spark):
     df = spark.createDataFrame([("01101010 ",), ("",), ("1101010",)], "s string")
     assert [r.s for r in df.select(clean_id(F.col("s")).alias("s")).collect()] == [
         "01101010", None, "1101010"]
+
+
+def test_iso_date_and_recast_key(spark):
+    from aerolith.functions.calendar import iso_date
+    from aerolith.sources.tables import recast_key
+    df = spark.createDataFrame([(1101010, dt.date(2024, 1, 8))], "stationid long, d date")
+    assert df.select(iso_date(F.col("d")).alias("s")).first().s == "2024-01-08"
+    out = recast_key(df.select("d", "stationid"))
+    assert out.columns == ["stationid", "d"] and dict(out.dtypes)["stationid"] == "string"
