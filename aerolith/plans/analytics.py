@@ -235,7 +235,7 @@ def station_daily_means_frame(spark: SparkSession, root: str) -> DataFrame:
     return daily_station_means(common.readings(spark, root), DAILY)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- cross-check SQL
 # Independent DuckDB formulations over the raw tables, used by the tests.
 
 _M = ["so2", "no", "no2", "nox", "co", "ox", "nmhc", "ch4", "thc", "spm", "pm25",

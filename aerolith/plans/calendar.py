@@ -34,7 +34,7 @@ def run_calendar(spark: SparkSession, rules: DataFrame, out_csv: str,
         iso_date(F.col("date")).alias("date"), "holiday_name"), out_csv)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- cross-check SQL
 # Independent DuckDB formulation of the calendar over the rules table, used
 # by the tests.
 

@@ -129,7 +129,7 @@ def ambiguous_stations(spark: SparkSession, root: str) -> DataFrame:
     return ambiguous_station_ids(enriched_stations(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- cross-check SQL
 # Independent DuckDB formulations over the raw tables, used by the tests.
 
 _GEO_TEXT = ("regexp_replace(translate(geolocation, '０１２３４５６７８９．，－', '0123456789.,-'), "
