@@ -1,4 +1,9 @@
-"""Approximate reports for very long series: sketches with bounded error."""
+"""Approximate reports for very long series: sketches with bounded error.
+
+Quantile sketches are built per hashed sub-group of each group and combined
+afterwards (see ``operators.quantiles.approx_quantiles_long``), so a group
+holding a large share of the rows is sketched by many tasks.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aerolith.functions import calendar as cal
 from aerolith.functions.calendar import hour_start
-from aerolith.operators.quantiles import approx_quantiles
+from aerolith.operators.quantiles import approx_quantiles, approx_quantiles_long
 from aerolith.plans import common
 from aerolith.plans.analytics import with_prefecture
 from aerolith.schema import QUANTILE_MEASURES, QUINTILE_PROBS
@@ -38,7 +43,9 @@ def prefecture_pm25_median_approx(spark: SparkSession, root: str) -> DataFrame:
         F.col("obsdate").isNotNull() & F.col("pm25").isNotNull() & ~F.isnan("pm25"))
     df = with_prefecture(df.select("stationid", "obsdate", "pm25"), spark, root)
     t = F.col("obsdate")
-    return df.groupBy("prefecture_en", cal.year_of(t).alias("year"),
-                      F.month(t).cast("int").alias("month")).agg(
-        F.percentile_approx("pm25", 0.5, QUANTILE_ACCURACY).alias("approx_median"),
-        F.count(F.lit(1)).alias("n_rows"))
+    df = df.select("prefecture_en", cal.year_of(t).alias("year"),
+                   F.month(t).cast("int").alias("month"), "pm25")
+    long = approx_quantiles_long(df, ["prefecture_en", "year", "month"], ["pm25"], (0.5,),
+                                 QUANTILE_ACCURACY)
+    return long.select("prefecture_en", "year", "month", F.col("q")[0].alias("approx_median"),
+                       F.col("n").alias("n_rows"))
