@@ -110,14 +110,32 @@ def hour_start(ts: Column) -> Column:
                                 F.lit(0), F.lit(0))
 
 
-EPOCH = "1970-01-01 00:00:00"
+# Arithmetic on zone-less times is done on their date and clock parts, never
+# through timestamp functions that convert with the session time zone (which
+# would shift times that fall in a daylight-saving gap).
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+EPOCH_DATE = "1970-01-01"
+
+
+def time_of_day_micros(ts: Column) -> Column:
+    """Microseconds since midnight of the wall-clock time."""
+    return (F.hour(ts).cast("long") * MICROS_PER_HOUR + F.minute(ts).cast("long") * 60_000_000
+            + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long"))
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less time (for range frames)."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
+    """Microseconds since 1970-01-01 00:00 of a zone-less time (for range frames)."""
+    return F.unix_date(obs_date(ts)).cast("long") * MICROS_PER_DAY + time_of_day_micros(ts)
 
 
 def epoch_hours(ts: Column) -> Column:
-    """Whole hours since 1970-01-01 of a zone-less time."""
-    return F.timestamp_diff("HOUR", F.lit(EPOCH).cast("timestamp_ntz"), ts)
+    """Whole hours since 1970-01-01 00:00 of a zone-less time."""
+    return F.unix_date(obs_date(ts)).cast("long") * 24 + F.hour(ts).cast("long")
+
+
+def from_epoch_hours(h: Column) -> Column:
+    """The zone-less time ``h`` whole hours after 1970-01-01 00:00."""
+    d = F.date_add(F.lit(EPOCH_DATE).cast("date"), F.floor(h / 24).cast("int"))
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d),
+                                F.pmod(h, F.lit(24)).cast("int"), F.lit(0), F.lit(0))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolith.functions.calendar import epoch_micros, obs_date
+from aerolith.functions.calendar import epoch_micros, obs_date, time_of_day_micros
 
 HOUR_MICROS = 3_600_000_000
 NULL_TIME_SPREAD = 1024
@@ -44,7 +44,10 @@ def station_time_means(
     if lookback_hours >= 24:
         raise ValueError("lookback must be shorter than a day")
     home = obs_date(F.col(ts))
-    spill = obs_date(F.col(ts) + F.expr(f"INTERVAL {int(lookback_hours)} HOURS"))
+    # The next day's frames reach back into this day when the time of day is
+    # at least (24 - lookback) hours.
+    late = time_of_day_micros(F.col(ts)) >= (24 - int(lookback_hours)) * HOUR_MICROS
+    spill = F.when(late, F.date_add(home, 1)).otherwise(home)
     null_time = F.col(ts).isNull()
     # Rows without a time need no window; a hash of the row spreads them over
     # many partitions instead of one (station, NULL) group.
