@@ -76,8 +76,12 @@ def obsdate_value(text: Column) -> Column:
                        for pos, size in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2)))
     s = F.coalesce(F.nullif(F.substring(n, 18, 2), F.lit("")).cast("int"), F.lit(0))
     at_24 = (h == 24) & (mi == 0) & (s == 0)
-    value = F.when(at_24, F.try_make_timestamp_ntz(y, mo, d, F.lit(0), F.lit(0), F.lit(0))
-                   + F.expr("INTERVAL 1 DAY")).otherwise(F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    # 24:00 rolls over to midnight of the next day, computed on the date.
+    next_day = F.date_add(F.try_make_timestamp_ntz(y, mo, d, F.lit(0), F.lit(0), F.lit(0))
+                          .cast("date"), 1)
+    midnight = F.make_timestamp_ntz(F.year(next_day), F.month(next_day), F.dayofmonth(next_day),
+                                    F.lit(0), F.lit(0), F.lit(0))
+    value = F.when(at_24, midnight).otherwise(F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
     return F.when(F.regexp_like(t, F.lit(TIME_TEXT)), value)
 
 
