@@ -218,3 +218,28 @@ def test_latest_and_conflicts(spark):
     assert (t, "a.rev1.csv", 2.0) in latest
     conf = [tuple(r) for r in conflicting_versions(df).collect()]
     assert conf == [("S", t, 2, 3, dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 9))]
+
+
+def test_sized_broadcast_falls_back_beyond_limit(spark):
+    from aerolith.operators.joins import sized_broadcast
+    big = spark.range(50).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(sized_broadcast(small, max_rows=10), "k")
+        plain = big.join(sized_broadcast(small, max_rows=2), "k")
+        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
+        assert hinted.count() == plain.count() == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_spread_only_when_under_split(spark):
+    from aerolith.sources.tables import spread
+    wide = spark.range(0, 1000, numPartitions=16)
+    assert spread(wide, 8) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread_out = spread(narrow, 8)
+    assert spread_out.rdd.getNumPartitions() == 8 and spread_out.count() == 1000
