@@ -66,6 +66,12 @@ def quantile_label(x: Column, cuts: Column) -> Column:
         banded(x, uppers))
 
 
+def quantile_label_at(x: Column, uppers: list[Column]) -> Column:
+    """As ``quantile_label`` with the four cut points as separate columns
+    (cheaper per row than reading them out of an array)."""
+    return F.when(uppers[0].isNull(), F.lit(None).cast("string")).otherwise(banded(x, uppers))
+
+
 def level_rank(label: Column) -> Column:
     """Position of a label on the scale (0 = safe); NULL for NULL."""
     expr = None
