@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at cluster scale: adaptive execution re-plans joins and
 # partition counts from runtime sizes, splits skewed shuffle partitions, and
@@ -50,3 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder under the checkpoint root."""
     return f"{checkpoint_root(spark)}/aerolith/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh scratch folder and return the table read back.
+
+    Cuts the lineage of work that several later steps read: the files are on
+    the shared folder, so an executor lost afterwards costs nothing.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
