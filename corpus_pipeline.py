@@ -9,6 +9,7 @@ again, so a lost executor never costs more than the stage that is running.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolith.llm.exact import drop_exact_copies
 from aerolith.llm.packing import pack
@@ -35,8 +36,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def private_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with surrogates for personal data."""
-    return replace_private_data(docs)
+    """Documents with surrogates for personal data, and their new lengths."""
+    return replace_private_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
