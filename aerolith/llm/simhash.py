@@ -128,8 +128,8 @@ def _links(cell: np.ndarray, fp: np.ndarray, counts: np.ndarray, max_bits: int)
 def _link_cells(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
     """Read rows sorted by cell; only the cell still open is carried over."""
     def emit(rows: np.ndarray) -> pa.RecordBatch:
-        a, b = _links(*rows, max_bits) if rows.shape[1] else np.zeros((2, 0), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        links = _links(*rows.view(np.uint64), max_bits).view(np.int64)  # bits are counted unsigned
+        return pa.RecordBatch.from_arrays([pa.array(end, pa.int64()) for end in links], ["a", "b"])
 
     open_rows: list[np.ndarray] = []
     for batch in batches:

@@ -38,15 +38,18 @@ THRESHOLD = 0.3
 CACHE_ENTRIES = 400_000
 
 _EDGES = re.compile(r"^\W+|\W+$")
+_MARKS = re.compile(r"[\W_]+")
 _SPACED = re.compile(r"(?<!\S)\w(?:[ ]\w){2,}(?!\S)")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case words without outer punctuation, in order. Letters that stand
-    alone in a row ("i d i o t") also count as one word, added at the end."""
+    """Lower-case words without outer punctuation, in order. At the end follow
+    words with inner punctuation once more without it ("i.d.i.o.t"), and letters
+    that stand alone in a row ("i d i o t") as one word."""
     text = (text or "").lower()
     words = [w if w.isalnum() else _EDGES.sub("", w) for w in text.split()]
-    return words + [m[0].replace(" ", "") for m in _SPACED.finditer(text)]
+    return (words + [_MARKS.sub("", w) for w in words if w and not w.isalnum()]
+            + [m[0].replace(" ", "") for m in _SPACED.finditer(text)])
 
 
 def windows(word: str) -> list[str]:
