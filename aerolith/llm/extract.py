@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 
 from aerolith.sources.tables import read_table
 
-# Pages that training takes blocks from, and pages that it makes of them.
+# Pages that training takes blocks from (so many characters of each), and pages
+# that it makes of them.
 SAMPLE_PAGES = 200
+SAMPLE_CHARACTERS = 20_000
 TRAINING_PAGES = 1200
 EPOCHS = 6
 PATH_SLOTS, WORD_SLOTS, NUMBERS = 256, 64, 3
@@ -316,9 +318,10 @@ def main_text(page: str | Column, labeller: BlockLabeller) -> Column:
 
 
 def labeller_for(pages: DataFrame, html_col: str = "html", id_col: str = "page_id") -> BlockLabeller:
-    """Train on at most ``SAMPLE_PAGES`` of the given pages of ordinary length."""
-    rows = pages.filter(F.length(html_col) < 20_000).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_PAGES)
-    return train_labeller([r[0] for r in rows.select(html_col).collect()])
+    """Train on ``SAMPLE_PAGES`` of the given pages; only their ids are sorted."""
+    ids = pages.select(F.col(id_col).alias("sampled")).orderBy(F.xxhash64("sampled"), "sampled").limit(SAMPLE_PAGES)
+    sample = pages.join(F.broadcast(ids), F.col(id_col) == F.col("sampled")).orderBy("sampled")
+    return train_labeller([r[0] for r in sample.select(F.substring(html_col, 1, SAMPLE_CHARACTERS)).collect()])
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
