@@ -32,8 +32,8 @@ from aerolith.sources.tables import read_table
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-# Stretches of text whose ids a worker remembers (some 50 MB).
-CACHE_ENTRIES = 250_000
+# Stretches of text whose ids a worker remembers (some 35 MB).
+CACHE_ENTRIES = 170_000
 
 
 class PerfectHash:

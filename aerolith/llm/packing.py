@@ -183,9 +183,9 @@ def pack(docs: DataFrame, text: str = "text", id_col: str = "doc_id", ranks: Bro
         if rows:
             yield from done(current, rows)
 
-    dealt = docs.select(F.pmod(F.xxhash64(id_col), F.lit(shards)).alias("shard"),
+    dealt = docs.select(F.pmod(F.xxhash64(id_col), F.lit(shards)).cast("int").alias("shard"),
                         F.col(id_col).alias("doc_id"), F.col(text).alias("text"))
-    return dealt.repartition(shards, "shard").sortWithinPartitions("shard", "doc_id").mapInArrow(
+    return dealt.repartitionById(shards, "shard").sortWithinPartitions("shard", "doc_id").mapInArrow(
         packed, PIECE_SCHEMA)
 
 
