@@ -4,11 +4,13 @@ Two words are compared by the character subsequences they share, gaps
 included at a discount. An insult therefore stays close to itself when
 characters are inserted, dropped or appended: "idiot", "id-i0t", "idiotic".
 A few landmark words span an approximate feature space of that kernel
-(Nystroem), in which a linear machine separates insults from other words. A
-document is as toxic as its worst word.
+(Nystroem), in which a linear machine separates insults from other words. The
+two worst words of a document decide its score: one may just look like an insult.
 
 Labels belong to whole documents, so the words to learn from are found first:
 those that toxic documents use in many different places and clean ones do not.
+Forms of one word ("idiot", "idiots", "idiotic") count together, so that an
+insult is found even if each of its forms is rare.
 Training reads a bounded number of labelled documents; scoring reads everything.
 """
 
@@ -23,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolith.session import written_table
 from aerolith.sources.tables import read_table
 
 # Training reads at most so many labelled documents of either kind, and so
@@ -30,10 +33,13 @@ from aerolith.sources.tables import read_table
 TRAINING_DOCUMENTS = 5000
 TRAINING_WORDS = 20_000
 MAX_INSULTS = 600
-LANDMARKS = 40
+# Words that begin with the same letters, at least so many, can be forms of one word.
+STEM_LETTERS = 4
+LANDMARKS = 80
 DECAY = 0.6
 # Longer words are compared in overlapping windows of this many characters.
 WINDOW = 16
+NO_WORD = -1e3
 THRESHOLD = 0.3
 CACHE_ENTRIES = 400_000
 
@@ -171,7 +177,7 @@ class InsultModel:
         self._start()
 
     def _start(self) -> None:
-        self.cache: dict[str, float] = {"": -1e3}
+        self.cache: dict[str, float] = {"": NO_WORD}
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "cache"}
@@ -185,7 +191,7 @@ class InsultModel:
         return self.kernel(words) / scale / self.scale
 
     @staticmethod
-    def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
+    def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-5) -> np.ndarray:
         """Squared-hinge support vector machine by Newton steps on its support."""
         w = np.zeros(x.shape[1])
         for _ in range(50):
@@ -228,29 +234,29 @@ class InsultModel:
         parts = [(w, p) for w in words for p in windows(w)]
         margins = self.score([p for _, p in parts])
         for (word, _), margin in zip(parts, margins.tolist()):
-            self.cache[word] = max(margin, self.cache.get(word, -1e3))
+            self.cache[word] = max(margin, self.cache.get(word, NO_WORD))
 
-    def margins(self, texts: list[str | None]) -> list[float]:
-        """Margin of each text's worst word; -1000 without words."""
+    def margins(self, texts: list[str | None]) -> list[list[float]]:
+        """Margins of each text's two worst words, worst first; -1000 for a missing word."""
         split = [set(words_of(t)) for t in texts]
         if len(self.cache) > CACHE_ENTRIES:
             self._start()
         if new := set().union(*split).difference(self.cache):
             self.learn(new)
-        return [max(map(self.cache.__getitem__, words), default=-1e3) for words in split]
+        return [sorted([NO_WORD, NO_WORD, *map(self.cache.__getitem__, words)])[:-3:-1] for words in split]
 
 
-def worst_margin(text: str | Column, model: InsultModel) -> Column:
-    """``double`` margin of the worst word of a text column."""
+def worst_margins(text: str | Column, model: InsultModel) -> Column:
+    """``array<double>``: margins of the two worst words of a text column."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     def margins(column: pa.Array) -> pa.Array:
-        out: list[float] = []
+        out: list[list[float]] = []
         for at in range(0, len(column), 128):
             out += shared.value.margins(column.slice(at, 128).to_pylist())
-        return pa.array(out, pa.float64())
+        return pa.array(out, pa.list_(pa.float64()))
 
-    return F.arrow_udf(margins, "double")(text)
+    return F.arrow_udf(margins, "array<double>")(text)
 
 
 def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,37 +271,57 @@ def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "toxic": pa.array([toxic] * len(pairs), pa.int32())})
 
 
+def _stems(word: str) -> Column:
+    """Beginnings of a word, itself included."""
+    size = F.length(word)
+    return F.transform(F.sequence(F.least(F.lit(STEM_LETTERS), size), size),
+                       lambda n: F.substring(F.col(word), F.lit(1), n))
+
+
 def _training_words(texts: DataFrame) -> tuple[list[str], list[str]]:
     """Insults and other words of labelled texts.
 
     A word counts once for each different word before it, so passages that are
     copied many times count once. An insult is found almost only in toxic
-    texts, and there more often than chance explains.
+    texts, and the words with its stem are there more often than chance explains.
     """
     places = texts.select("toxic", "text").mapInArrow(
         _word_places, "word string, before string, toxic int").distinct()
-    counts = places.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
+    counts = written_table(places.groupBy("word").agg(
+        F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")), "word-counts")
     total = counts.agg(F.sum("t").alias("t"), F.sum("c").alias("c"), F.count("word").alias("n")).first()
     if not total.n or not total.t or not total.c:
         return [], []
-    surprise = -np.log(total.t / (total.t + total.c))
-    least = float(np.log(100.0 * total.n) / surprise)
-    insults = counts.filter((F.col("t") >= least) & (F.col("c") <= 0.05 * F.col("t"))).orderBy(
+    usual = total.t / (total.t + total.c)
+    formed = counts.select("word", "t", "c", F.explode(_stems("word")).alias("stem"))
+    share = F.col("st") / (F.col("st") + F.col("sc"))
+    # Log-likelihood ratio of the stem's share of toxic places to the usual one.
+    surprise = (F.col("st") * F.log(share / usual)
+                + F.when(F.col("sc") > 0, F.col("sc") * F.log((1 - share) / (1 - usual))).otherwise(0.0))
+    marked = formed.groupBy("stem").agg(F.sum("t").alias("st"), F.sum("c").alias("sc")).filter(
+        (F.col("st") > F.col("sc")) & (share > usual) & (surprise >= float(np.log(500.0 * total.n))))
+    insults = formed.filter((F.col("t") >= 2) & (F.col("c") <= 0.05 * F.col("t"))).join(
+        marked, "stem", "left_semi").select("word", "t").distinct().orderBy(
         F.desc("t"), "word").limit(MAX_INSULTS)
     others = counts.filter(F.col("c") > F.col("t")).orderBy(F.xxhash64("word")).limit(TRAINING_WORDS)
     return [r.word for r in insults.collect()], [r.word for r in others.collect()]
 
 
-def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from margins to probabilities."""
+def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic curve from the two worst margins to probabilities: a weight for
+    each, never negative, and the offset."""
     x = np.c_[np.clip(margins, -3, 3), np.ones(len(margins))]
-    w = np.array([1.0, 0.0])
-    for _ in range(30):
+    w = np.array([1.0, 0.0, 0.0])
+    for _ in range(60):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2),
-                               x.T @ (toxic - p) - 1e-2 * w)
-        w = w + np.clip(step, -2, 2)
-    return float(max(w[0], 1e-3)), float(w[1])
+        # A weight that would turn negative stays at zero.
+        slope = x.T @ (toxic - p) - 1e-2 * w
+        free = (w > 0) | (slope > 0) | np.array([False, False, True])
+        xf = x[:, free]
+        step = np.linalg.solve((xf * (p * (1 - p))[:, None]).T @ xf + 1e-2 * np.eye(free.sum()), slope[free])
+        w[free] += np.clip(step, -2, 2)
+        w[:2] = np.maximum(w[:2], 0)
+    return w
 
 
 def toxicity_score(docs: DataFrame, labelled: DataFrame, text: str = "text",
@@ -320,10 +346,11 @@ def toxicity_score(docs: DataFrame, labelled: DataFrame, text: str = "text",
     if not insults or not others:
         return F.lit(float(share))
     model = InsultModel(insults, others)
-    rows = texts.select("toxic", worst_margin("text", model).alias("margin")).toPandas()
-    slope, offset = _calibrate(rows.margin.to_numpy(), rows.toxic.to_numpy())
-    margin = F.greatest(F.lit(-3.0), F.least(F.lit(3.0), worst_margin(text, model)))
-    return 1 / (1 + F.exp(-(margin * slope + offset)))
+    rows = texts.select("toxic", worst_margins("text", model).alias("margins")).toPandas()
+    *weights, offset = map(float, _calibrate(np.stack(rows.margins), rows.toxic.to_numpy()))
+    weighted = F.zip_with(worst_margins(text, model), F.array(*map(F.lit, weights)),
+                          lambda margin, weight: weight * F.greatest(F.lit(-3.0), F.least(F.lit(3.0), margin)))
+    return 1 / (1 + F.exp(-F.aggregate(weighted, F.lit(offset), lambda a, b: a + b)))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -217,3 +217,18 @@ def test_toxicity_on_held_out_documents(spark):
             assert (r.score >= toxicity.THRESHOLD) == bool(rows[r.doc_id][1]), rows[r.doc_id]
     nothing = toxicity.toxicity_score(docs, labels.limit(0))
     assert {r[0] for r in docs.select(nothing).collect()} == {0.0}
+
+
+def test_forms_of_an_insult_count_together(spark):
+    rng = random.Random(8)
+    ends = ["ka", "lo", "mi", "ten", "sur", "pe", "ri", "dan"]
+    plain = ["".join(rng.choices(ends, k=rng.randint(1, 4))) for _ in range(400)]
+    forms = ["zwack" + a + b for a in ends for b in ["", *ends]]  # invented; each is rare
+
+    def text(toxic):
+        return " ".join(rng.choices(plain, k=50) + rng.choices(forms, k=3 * toxic))
+    rows = [(i, int(i % 5 == 0), text(i % 5 == 0)) for i in range(500)]
+    docs = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, y, _ in rows if i < 350], "doc_id long, toxic int")
+    got = docs.select("doc_id", toxicity.toxicity_score(docs, labels).alias("score")).collect()
+    assert all((r.score >= toxicity.THRESHOLD) == bool(rows[r.doc_id][1]) for r in got if r.doc_id >= 350)
