@@ -16,6 +16,7 @@ import base64
 import heapq
 import os
 import re
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -32,8 +33,8 @@ from aerolith.sources.tables import read_table
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-# Stretches of text whose ids a worker remembers (some 35 MB).
-CACHE_ENTRIES = 170_000
+# Stretches of text and pre-tokens whose ids a worker remembers (some 200 bytes each).
+CACHE_ENTRIES = 350_000
 
 
 class PerfectHash:
@@ -96,8 +97,9 @@ class Vocabulary:
 
     def _start(self) -> None:
         self.split = regex.compile(self.pattern).findall
-        self.cache: dict[str, tuple[int, ...]] = {}  # by stretch of text
-        self.pieces: dict[str, tuple[int, ...]] = {}  # by pre-token
+        # 32-bit ids by stretch of text and by pre-token, which is a stretch of its own.
+        self.cache: dict[str, bytes] = {}
+        self.packed = [i.tobytes() for i in self.ids]
         self.bytes_of = np.empty(int(self.ids.max()) + 1, object)
         self.bytes_of[:] = b""
         self.bytes_of[self.ids] = self.tokens
@@ -110,7 +112,7 @@ class Vocabulary:
         self.__dict__.update(state)
         self._start()
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    def merge(self, piece: bytes) -> list[int]:
         """Ids of a pre-token that is no vocabulary entry."""
         n, ranks = len(piece), self.ranks
         after = list(range(1, n + 1))  # where the symbol at i ends
@@ -132,31 +134,31 @@ class Vocabulary:
         while i < n:
             out.append(ranks[piece[i:after[i]]])
             i = after[i]
-        return tuple(out)
+        return out
 
     def _learn(self, stretches: set[str]) -> None:
         """Resolve new stretches of text and remember their ids."""
-        cut = [self.split(s) for s in stretches]
-        known = self.pieces
-        pieces = list(set(chain.from_iterable(cut)).difference(known))
+        cut = [(s, self.split(s)) for s in stretches]
+        known = self.cache
+        pieces = list({p for _, ps in cut for p in ps}.difference(known))
         raw = [p.encode() for p in pieces]
         found = self.hash.index(raw)
-        for piece, key, at, token_id in zip(pieces, raw, found.tolist(), self.ids[found].tolist()):
-            known[piece] = (token_id,) if self.tokens[at] == key else self.merge(key)
-        for stretch, ps in zip(stretches, cut):
-            self.cache[stretch] = (known[ps[0]] if len(ps) == 1
-                                   else tuple(chain.from_iterable(map(known.__getitem__, ps))))
+        for piece, key, at in zip(pieces, raw, found.tolist()):
+            known[piece] = (self.packed[at] if self.tokens[at] == key
+                            else array("i", self.merge(key)).tobytes())
+        for stretch, ps in cut:
+            if len(ps) > 1:
+                known[stretch] = b"".join(map(known.__getitem__, ps))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; NULL counts as empty."""
         cut = [stretches(t) if t else [] for t in texts]
         if len(self.cache) > CACHE_ENTRIES:
             self.cache.clear()
-            self.pieces.clear()
         if new := set(chain.from_iterable(cut)).difference(self.cache):
             self._learn(new)
         get = self.cache.__getitem__
-        return [np.fromiter(chain.from_iterable(map(get, c)), np.int32) for c in cut]
+        return [np.frombuffer(b"".join(map(get, c)), np.int32) for c in cut]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(self.bytes_of[ids].tolist())
