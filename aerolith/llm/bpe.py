@@ -13,10 +13,10 @@ once (its size is fixed by the file, about a megabyte).
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 import re
 from array import array
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -114,25 +114,25 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a pre-token that is no vocabulary entry."""
-        n, ranks = len(piece), self.ranks
+        n, rank = len(piece), self.ranks.get
         after = list(range(1, n + 1))  # where the symbol at i ends
         before = list(range(-1, n))  # where the symbol that ends at i starts
         heap = [(r, i, i + 2) for i in range(n - 1)
-                if (r := ranks.get(piece[i:i + 2])) is not None]
-        heapq.heapify(heap)
+                if (r := rank(piece[i:i + 2])) is not None]
+        heapify(heap)
         while heap:
-            _, i, end = heapq.heappop(heap)
+            _, i, end = heappop(heap)
             middle = after[i]
             if middle == 0 or middle >= end or after[middle] != end:
                 continue  # one of the two symbols has been merged meanwhile
             after[middle], after[i], before[end] = 0, end, i
-            if end < n and (r := ranks.get(piece[i:after[end]])) is not None:
-                heapq.heappush(heap, (r, i, after[end]))
-            if i and (r := ranks.get(piece[before[i]:end])) is not None:
-                heapq.heappush(heap, (r, before[i], end))
+            if end < n and (r := rank(piece[i:after[end]])) is not None:
+                heappush(heap, (r, i, after[end]))
+            if i and (r := rank(piece[before[i]:end])) is not None:
+                heappush(heap, (r, before[i], end))
         out, i = [], 0
         while i < n:
-            out.append(ranks[piece[i:after[i]]])
+            out.append(rank(piece[i:after[i]]))
             i = after[i]
         return out
 
