@@ -1,13 +1,16 @@
 """Packing documents into training sequences beside documents like them.
 
-Documents are dealt to shards. Each shard holds a BM25 inverted index over the
-token ids of its documents. Packing starts from a seed document, fills the
+Documents are dealt to shards by content: a tree of splits, learned from a
+sample, sends documents with similar weighted tokens to the same shard, however
+many shards there are. Each shard holds a BM25 inverted index over the token
+ids of its documents, with the frequencies of the whole table. Packing starts from a seed document, fills the
 rest of its window with the unused document that the index ranks best for the
 seed, and goes on with that one: what does not fit opens the next window. So
 windows are full, and neighbours in a window share their rare words.
 
 A shard is one task with a bounded number of documents; more documents mean
-more shards.
+more shards. Where more documents are alike than a shard holds, several shards
+share them.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +29,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.bpe import SPLIT_PATTERN, read_ranks
+from aerolith.session import written_table
 from aerolith.sources.tables import read_table
 
 # The vocabulary of byte_bpe_50k.json as ranks, which a faster library reads.
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS = 1024
 END_ID = 0
+ID_TYPE = np.dtype("<u4")
 SHARD_DOCUMENTS = 4096
 # A seed is looked up by its rarest tokens, and the usual BM25 settings.
 QUERY_TOKENS = 16
 K1, B = 1.2, 0.75
+# Splits are learned on this many documents a shard, in so many dimensions.
+# Shards are planned smaller than allowed, since a sample meets sizes roughly.
+SAMPLE_DOCUMENTS, DIMENSIONS, PLANNED_SHARE = 64, 64, 0.75
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids array<int>, ids_crc32 long, "
                 "doc_tokens long, sequence_id long, offset long")
 
@@ -49,21 +59,88 @@ class Tokenizer:
         return np.append(self.encoding.encode_to_numpy(text, disallowed_special=()), np.uint32(END_ID))
 
 
+class Frequencies(NamedTuple):
+    """What BM25 needs to know of a whole table."""
+    documents: int
+    tokens: int
+    spread: np.ndarray  # in how many documents each token id occurs
+
+    def idf(self) -> np.ndarray:
+        return np.log1p((self.documents - self.spread + 0.5) / (self.spread + 0.5))
+
+    def norm(self, sizes: np.ndarray | int) -> np.ndarray | float:
+        return K1 * (1 - B + B * sizes * self.documents / self.tokens)
+
+
+def count_frequencies(documents: Iterator[np.ndarray]) -> Frequencies:
+    spread, count, tokens = np.zeros(0, np.int64), 0, 0
+    for ids in documents:
+        distinct = np.unique(ids)
+        if distinct[-1] >= len(spread):
+            spread = np.pad(spread, (0, int(distinct[-1]) + 1 - len(spread)))
+        spread[distinct] += 1
+        count, tokens = count + 1, tokens + len(ids)
+    return Frequencies(count, tokens, spread)
+
+
+class Embedding:
+    """Points of documents: their BM25 weights through a random projection, so
+    that documents which share much of their weight lie close together."""
+
+    def __init__(self, table: Frequencies):
+        self.table, self.idf = table, table.idf()
+        signs = np.random.default_rng(0).integers(0, 2, (len(self.idf), DIMENSIONS), np.int8)
+        self.directions = (2 * signs - 1).astype(np.float32)
+
+    def __call__(self, ids: np.ndarray) -> np.ndarray:
+        terms, counts = np.unique(ids, return_counts=True)
+        weight = self.idf[terms] * counts / (counts + self.table.norm(len(ids)))
+        return (weight / np.linalg.norm(weight)).astype(np.float32) @ self.directions[terms]
+
+
+class Split(NamedTuple):
+    """Points beyond ``cut`` in ``direction`` go to ``above``; ends are shard groups."""
+    direction: np.ndarray
+    cut: float
+    below: Split | int
+    above: Split | int
+
+
+def learn_splits(points: np.ndarray, groups: int, first: int = 0) -> Split | int:
+    """A tree that deals points to ``groups`` groups of about equal size, each
+    split across the direction in which its points differ most."""
+    if groups == 1 or len(points) < 2:
+        return first
+    _, directions = np.linalg.eigh(np.cov(points, rowvar=False))
+    along = points @ directions[:, -1]
+    at = min(max(1, len(points) * (groups // 2) // groups), len(points) - 1)
+    cut = float(np.partition(along, (at - 1, at))[at - 1:at + 1].mean())
+    return Split(directions[:, -1], cut, learn_splits(points[along <= cut], groups // 2, first),
+                 learn_splits(points[along > cut], groups - groups // 2, first + groups // 2))
+
+
+def group_of(point: np.ndarray, tree: Split | int) -> int:
+    while isinstance(tree, Split):
+        tree = tree.above if point @ tree.direction > tree.cut else tree.below
+    return tree
+
+
 class Bm25Index:
-    """Inverted index of documents given as arrays of token ids."""
+    """Inverted index of documents given as arrays of token ids, weighted by
+    the frequencies of the table they come from (by default they are all of it)."""
 
-    def __init__(self, documents: list[np.ndarray]):
+    def __init__(self, documents: list[np.ndarray], table: Frequencies | None = None):
+        table = table or count_frequencies(iter(documents))
         n = len(documents)
         sizes = np.array([len(d) for d in documents])
-        terms = 1 + max(int(d.max()) for d in documents)
+        terms = len(table.spread)
         keys = np.concatenate([d.astype(np.int64) * n + i for i, d in enumerate(documents)])
         keys, counts = np.unique(keys, return_counts=True)
         term, self.document = np.divmod(keys, n)
         self.starts = np.searchsorted(term, np.arange(terms + 1))
         spread = np.diff(self.starts)
-        self.idf = np.log1p((n - spread + 0.5) / (spread + 0.5))
-        norm = K1 * (1 - B + B * sizes[self.document] / sizes.mean())
-        self.weight = self.idf[term] * counts * (K1 + 1) / (counts + norm)
+        self.idf = table.idf()
+        self.weight = self.idf[term] * counts * (K1 + 1) / (counts + table.norm(sizes[self.document]))
         # The tokens a document is looked up by: its rarest that others have too.
         shared = np.flatnonzero(spread[term] > 1)
         order = shared[np.lexsort((-self.idf[term[shared]], self.document[shared]))]
@@ -88,10 +165,10 @@ class Bm25Index:
         return top if scores[top] > 0 else None
 
 
-def packing_order(documents: list[np.ndarray]) -> Iterator[int]:
+def packing_order(documents: list[np.ndarray], table: Frequencies | None = None) -> Iterator[int]:
     """Every document once: each followed by its best unused neighbour, or by
     the longest one left when it has none."""
-    index = Bm25Index(documents)
+    index = Bm25Index(documents, table)
     by_length = iter(np.argsort([-len(d) for d in documents], kind="stable").tolist())
     current: int | None = None
     for _ in documents:
@@ -122,13 +199,12 @@ def cut_sequences(lengths: list[int], size: int) -> Iterator[tuple[int, int, int
                 sequence, offset, room = sequence + 1, 0, min(size, 1 << left.bit_length() - 1)
 
 
-def _pack_shard(shard: int, rows: list[tuple[int, str | None]], tokenize: Tokenizer,
+def _pack_shard(shard: int, doc_ids: list[int], documents: list[np.ndarray], table: Frequencies,
                 size: int) -> Iterator[dict]:
-    documents = [tokenize(text or "") for _, text in rows]
-    order = list(packing_order(documents))
+    order = list(packing_order(documents, table))
     for at, start, length, sequence, offset in cut_sequences([len(documents[d]) for d in order], size):
         ids = documents[order[at]][start:start + length]
-        yield {"doc_id": rows[order[at]][0], "start": start, "length": length, "ids": ids.astype(np.int32),
+        yield {"doc_id": doc_ids[order[at]], "start": start, "length": length, "ids": ids.astype(np.int32),
                "ids_crc32": zlib.crc32(ids.astype("<u4").tobytes()), "doc_tokens": len(documents[order[at]]),
                "sequence_id": shard << 32 | sequence, "offset": offset}
 
@@ -144,6 +220,74 @@ def share_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:
         read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
 
 
+def _coded(docs: DataFrame, text: str, id_col: str, ranks: Broadcast) -> DataFrame:
+    """``doc_id, ids``: the token ids of every document as packed integers."""
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenize = Tokenizer(ranks.value)
+        for batch in batches:
+            ids = [tokenize(value.as_py() or "").astype(ID_TYPE).tobytes() for value in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
+        coded, "doc_id long, ids binary")
+
+
+def _documents(column: pa.Array) -> Iterator[np.ndarray]:
+    return (np.frombuffer(value.as_py(), ID_TYPE) for value in column)
+
+
+def table_frequencies(coded: DataFrame) -> Frequencies:
+    """Frequencies over all documents; the vocabulary bounds what is collected."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = count_frequencies(ids for batch in batches for ids in _documents(batch.column(0)))
+        terms = np.flatnonzero(part.spread)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(terms, [-2, -1])), pa.array(
+            np.append(part.spread[terms], [part.documents, part.tokens]))], ["term", "n"])
+
+    rows = coded.select("ids").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n")).collect()
+    totals = dict(map(tuple, rows))
+    documents, tokens = totals.pop(-2, 0), totals.pop(-1, 0)
+    spread = np.zeros(max(totals, default=-1) + 1, np.int64)
+    spread[list(totals)] = list(totals.values())
+    return Frequencies(documents, tokens, spread)
+
+
+def _dealt(coded: DataFrame, table: Broadcast, shard_documents: int) -> tuple[DataFrame, int]:
+    """``coded`` with a ``shard`` for each document, and the number of shards."""
+    count = table.value.documents
+    groups = -(-count // max(1, int(shard_documents * PLANNED_SHARE))) if count > shard_documents else 1
+    if groups == 1:
+        return coded.withColumn("shard", F.lit(0)), 1
+
+    @F.arrow_udf("array<float>")
+    def points(column: pa.Array) -> pa.Array:
+        embed = Embedding(table.value)
+        return pa.array([embed(ids) for ids in _documents(column)], pa.list_(pa.float32()))
+
+    share = min(1.0, groups * SAMPLE_DOCUMENTS / count)
+    drawn = coded.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    sample = drawn.select("doc_id", points("ids").alias("point")).toArrow().sort_by("doc_id")["point"]
+    tree = coded.sparkSession.sparkContext.broadcast(
+        learn_splits(np.array(sample.to_pylist(), np.float32).reshape(-1, DIMENSIONS), groups))
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        embed, splits = Embedding(table.value), tree.value
+        for batch in batches:
+            group = pa.array([group_of(embed(ids), splits) for ids in _documents(batch.column(1))], pa.int32())
+            yield pa.RecordBatch.from_arrays([*batch.columns, group], ["doc_id", "ids", "group"])
+
+    found = coded.select("doc_id", "ids").mapInArrow(grouped, "doc_id long, ids binary, group int")
+    sizes = dict(map(tuple, found.groupBy("group").count().collect()))
+    # Groups of too many like documents take several shards.
+    parts = [-(-sizes.get(group, 0) // shard_documents) for group in range(groups)]
+    first = np.cumsum([0, *parts]).tolist()
+    at = F.col("group") + 1
+    shard = F.element_at(F.lit(first[:-1]), at) + F.pmod(F.xxhash64("doc_id"), F.element_at(F.lit(parts), at))
+    return found.select("doc_id", "ids", shard.cast("int").alias("shard")), first[-1]
+
+
 def pack(docs: DataFrame, text: str = "text", id_col: str = "doc_id", ranks: Broadcast | None = None,
          size: int = SEQUENCE_TOKENS, shard_documents: int = SHARD_DOCUMENTS) -> DataFrame:
     """Pack all documents into sequences of at most ``size`` tokens.
@@ -153,40 +297,36 @@ def pack(docs: DataFrame, text: str = "text", id_col: str = "doc_id", ranks: Bro
     id 0; a NULL or empty text is that id alone. Every token lies in exactly
     one piece. All sequences but the last few of a shard have ``size`` tokens,
     and those have a power of two, so none needs padding. ``size`` must be a
-    power of two.
+    power of two. Token ids are written once below ``spark.checkpoint.dir``.
     """
     if size < 1 or size & size - 1:
         raise ValueError("size must be a power of two")
-    ranks = ranks or share_ranks(docs.sparkSession)
-    shards = max(1, -(-docs.count() // shard_documents))
+    spark = docs.sparkSession
+    coded = written_table(_coded(docs, text, id_col, ranks or share_ranks(spark)), "token-ids")
+    table = spark.sparkContext.broadcast(table_frequencies(coded))
+    dealt, shards = _dealt(coded, table, shard_documents)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = Tokenizer(ranks.value)
+        def done(shard: int, doc_ids: list, documents: list) -> Iterator[pa.RecordBatch]:
+            pieces = _pack_shard(shard, doc_ids, documents, table.value, size)
+            while chunk := list(islice(pieces, 1024)):
+                yield pa.RecordBatch.from_pylist(chunk, _PIECES)
 
-        def done(shard: int, rows: list) -> Iterator[pa.RecordBatch]:
-            pieces: list[dict] = []
-            for piece in _pack_shard(shard, rows, tokenize, size):
-                pieces.append(piece)
-                if len(pieces) == 1024:
-                    yield pa.RecordBatch.from_pylist(pieces, _PIECES)
-                    pieces = []
-            yield pa.RecordBatch.from_pylist(pieces, _PIECES)
-
-        current, rows = None, []
+        current, doc_ids, documents = None, [], []
         for batch in batches:
-            for shard, doc_id, value in zip(*(c.to_pylist() for c in batch.columns)):
-                if shard != current and rows:
-                    yield from done(current, rows)
-                    rows = []
+            for shard, doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
+                                          _documents(batch.column(2))):
+                if shard != current and documents:
+                    yield from done(current, doc_ids, documents)
+                    doc_ids, documents = [], []
                 current = shard
-                rows.append((doc_id, value))
-        if rows:
-            yield from done(current, rows)
-
-    dealt = docs.select(F.pmod(F.xxhash64(id_col), F.lit(shards)).cast("int").alias("shard"),
-                        F.col(id_col).alias("doc_id"), F.col(text).alias("text"))
-    return dealt.repartitionById(shards, "shard").sortWithinPartitions("shard", "doc_id").mapInArrow(
-        packed, PIECE_SCHEMA)
+                doc_ids.append(doc_id)
+                documents.append(ids)
+        if documents:
+            yield from done(current, doc_ids, documents)
+
+    return dealt.select("shard", "doc_id", "ids").repartitionById(shards, "shard").sortWithinPartitions(
+        "shard", "doc_id").mapInArrow(packed, PIECE_SCHEMA)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -83,3 +84,27 @@ def test_pack(spark):
         filled[r.sequence_id] = r.offset + r.length
     assert max(filled.values()) == 64
     assert packing.pack(df.limit(0)).count() == 0
+
+
+def test_related_documents_meet_in_a_table_of_many_shards(spark):
+    # Made-up texts: pairs about one subject each, among words that all share.
+    rng = np.random.default_rng(5)
+    common = [f"word{i}" for i in range(40)]
+    subjects = [[f"{a}{b}" for a, b in rng.integers(100, 999, (12, 2))] for _ in range(300)]
+    texts = [" ".join(rng.permutation([*subjects[i % 300], *rng.choice(common, 12)])) for i in range(600)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = packing.pack(df, shard_documents=40, size=64).select("doc_id", "sequence_id").collect()
+    shards = {r.doc_id: r.sequence_id >> 32 for r in rows}
+    assert len(set(shards.values())) >= 15
+    assert max(Counter(shards.values()).values()) <= 60
+    assert np.mean([shards[i] == shards[i + 300] for i in range(300)]) > 0.5
+
+
+def test_frequencies_cover_the_whole_table(spark):
+    texts = ["alpha beta", "beta", None, "gamma gamma beta"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    ranks = packing.share_ranks(spark)
+    got = packing.table_frequencies(packing._coded(df, "text", "doc_id", ranks))
+    library = packing.Tokenizer(ranks.value)
+    expected = packing.count_frequencies(library(t or "") for t in texts)
+    assert got[:2] == expected[:2] and got.spread.tolist() == expected.spread.tolist()
