@@ -3,10 +3,10 @@
 Documents are dealt to shards by content: a tree of splits, learned from a
 sample, sends documents with similar weighted tokens to the same shard, however
 many shards there are. Each shard holds a BM25 inverted index over the token
-ids of its documents, with the frequencies of the whole table. Packing starts from a seed document, fills the
-rest of its window with the unused document that the index ranks best for the
-seed, and goes on with that one: what does not fit opens the next window. So
-windows are full, and neighbours in a window share their rare words.
+ids of its documents, with the frequencies of the whole table. Packing starts from a seed document and fills the
+rest of its window with the unused documents that the index ranks best for the
+seed. What does not fit of the last one opens the next window, as its seed. So
+windows are full, and the documents in a window are like the one it begins with.
 
 A shard is one task with a bounded number of documents; more documents mean
 more shards. Where more documents are alike than a shard holds, several shards
@@ -38,8 +38,9 @@ SEQUENCE_TOKENS = 1024
 END_ID = 0
 ID_TYPE = np.dtype("<u4")
 SHARD_DOCUMENTS = 4096
-# A seed is looked up by its rarest tokens, and the usual BM25 settings.
-QUERY_TOKENS = 16
+# Tokens in more than this share of a shard's documents are scored as a matrix.
+COMMON_SHARE = 1 / 32
+# The usual BM25 settings.
 K1, B = 1.2, 0.75
 # Splits are learned on this many documents a shard, in so many dimensions.
 # Shards are planned smaller than allowed, since a sample meets sizes roughly.
@@ -141,42 +142,61 @@ class Bm25Index:
         spread = np.diff(self.starts)
         self.idf = table.idf()
         self.weight = self.idf[term] * counts * (K1 + 1) / (counts + table.norm(sizes[self.document]))
-        # The tokens a document is looked up by: its rarest that others have too.
-        shared = np.flatnonzero(spread[term] > 1)
-        order = shared[np.lexsort((-self.idf[term[shared]], self.document[shared]))]
-        self.query_starts = np.searchsorted(self.document[order], np.arange(n + 1))
-        self.query_terms = term[order]
+        # Scores by common tokens come from one matrix product for all seeds.
+        common = np.flatnonzero(spread > n * COMMON_SHARE)
+        column = np.full(terms, -1)
+        column[common] = np.arange(len(common))
+        dense = column[term] >= 0
+        weights = np.zeros((len(common), n), np.float32)
+        weights[column[term[dense]], self.document[dense]] = self.weight[dense]
+        self.common_scores = (weights > 0).astype(np.float32).T @ weights
+        # The other tokens of each document that some document shares.
+        rare = np.flatnonzero(~dense & (spread[term] > 1))
+        rare = rare[np.argsort(self.document[rare], kind="stable")]
+        self.query_starts = np.searchsorted(self.document[rare], np.arange(n + 1))
+        self.query_terms = term[rare]
         self.unused = np.ones(n, bool)
+        self.seed: int | None = None
 
     def take(self, document: int) -> None:
         self.unused[document] = False
 
-    def best(self, seed: int) -> int | None:
-        """The unused document most like ``seed``, the first of equals, if any
-        shares one of its rare tokens."""
-        first = self.query_starts[seed]
-        terms = self.query_terms[first:min(first + QUERY_TOKENS, self.query_starts[seed + 1])]
+    def scores(self, seed: int) -> np.ndarray:
+        """BM25 of every document for all distinct tokens of ``seed``."""
+        terms = self.query_terms[self.query_starts[seed]:self.query_starts[seed + 1]]
         if not len(terms):
-            return None
+            return self.common_scores[seed]
         rows = np.concatenate([np.arange(self.starts[t], self.starts[t + 1]) for t in terms])
-        scores = np.bincount(self.document[rows], self.weight[rows], len(self.unused))
-        scores *= self.unused
-        top = int(scores.argmax())
-        return top if scores[top] > 0 else None
-
+        return self.common_scores[seed] + np.bincount(self.document[rows], self.weight[rows], len(self.unused))
 
-def packing_order(documents: list[np.ndarray], table: Frequencies | None = None) -> Iterator[int]:
-    """Every document once: each followed by its best unused neighbour, or by
-    the longest one left when it has none."""
+    def best(self, seed: int) -> int | None:
+        """The unused document most like ``seed``, the first of equals, if any
+        shares one of its tokens."""
+        if seed != self.seed:
+            self.seed, self.ranking = seed, self.scores(seed)
+        left = self.ranking * self.unused
+        top = int(left.argmax())
+        return top if left[top] > 0 else None
+
+
+def packing_order(documents: list[np.ndarray], table: Frequencies | None = None,
+                  size: int = SEQUENCE_TOKENS) -> Iterator[int]:
+    """Every document once: a window of ``size`` tokens is filled with the best
+    unused neighbours of the document it begins with. Without any, or when a
+    document ends with its window, the longest one left is the next seed."""
     index = Bm25Index(documents, table)
     by_length = iter(np.argsort([-len(d) for d in documents], kind="stable").tolist())
-    current: int | None = None
+    seed: int | None = None
+    end = 0
     for _ in documents:
-        current = index.best(current) if current is not None else None
+        current = index.best(seed) if seed is not None else None
         if current is None:
-            current = next(d for d in by_length if index.unused[d])
+            current = seed = next(d for d in by_length if index.unused[d])
         index.take(current)
         yield current
+        start, end = end, end + len(documents[current])
+        if end // size > start // size:
+            seed = current if end % size else None
 
 
 def cut_sequences(lengths: list[int], size: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -201,7 +221,7 @@ def cut_sequences(lengths: list[int], size: int) -> Iterator[tuple[int, int, int
 
 def _pack_shard(shard: int, doc_ids: list[int], documents: list[np.ndarray], table: Frequencies,
                 size: int) -> Iterator[dict]:
-    order = list(packing_order(documents, table))
+    order = list(packing_order(documents, table, size))
     for at, start, length, sequence, offset in cut_sequences([len(documents[d]) for d in order], size):
         ids = documents[order[at]][start:start + length]
         yield {"doc_id": doc_ids[order[at]], "start": start, "length": length, "ids": ids.astype(np.int32),

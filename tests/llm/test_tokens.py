@@ -86,6 +86,32 @@ def test_pack(spark):
     assert packing.pack(df.limit(0)).count() == 0
 
 
+def test_all_tokens_of_a_seed_count():
+    rng = np.random.default_rng(3)
+    docs = [rng.integers(0, 400, rng.integers(5, 300)).astype(np.uint32) for _ in range(90)]
+    table = packing.count_frequencies(iter(docs))
+    index = packing.Bm25Index(docs)
+    mean = np.mean([len(d) for d in docs])
+    for seed in (0, 7, 41):
+        for other in range(90):
+            expected = 0.0
+            for t in set(docs[seed].tolist()) & set(docs[other].tolist()):
+                n, f = table.spread[t], int((docs[other] == t).sum())
+                expected += np.log1p((90 - n + 0.5) / (n + 0.5)) * f * 2.2 / (
+                    f + 1.2 * (0.25 + 0.75 * len(docs[other]) / mean))
+            if any(table.spread[t] > 1 for t in docs[seed]) and seed != other:
+                assert index.scores(seed)[other] == pytest.approx(expected, rel=1e-4, abs=1e-5)
+
+
+def test_a_window_is_filled_with_neighbours_of_its_seed():
+    # Document 1 is like 0 and 2; 3 is most like 1, but 2 is more like the seed 0.
+    seed = [*range(1, 21)]
+    docs = [np.array(d, np.uint32) for d in (
+        seed, [*range(1, 13), *range(40, 46)], [*range(13, 19), *range(60, 70)], [*range(40, 46), 1, 2, 80, 81],
+        [90, 91, 92], [93, 94, 95])]
+    assert list(packing.packing_order(docs))[:3] == [0, 1, 2]
+
+
 def test_related_documents_meet_in_a_table_of_many_shards(spark):
     # Made-up texts: pairs about one subject each, among words that all share.
     rng = np.random.default_rng(5)
