@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -58,7 +58,7 @@ PATTERNS = {
     "access_key": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)(?P<v>[A-Z0-9]{16})(?![A-Za-z0-9])",
     "email": r"(?<![\w.+%-])(?P<v>[\w+%-][\w.+%-]*@[^\W_](?:[\w-]*\.)+[^\W\d_]{2,})",
     "iban": r"(?<![A-Za-z0-9])(?P<v>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
-    "card": r"(?<![\w.-])(?P<v>\d(?:[ -]?\d){12,18})(?![\w-])",
+    "card": r"(?<![\w.-])(?P<v>\d(?:[ -]?\d){12,})(?![\w-])",
     "phone": (r"(?<![\w+])\+\d{1,3}(?P<v>[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\w)"
               r"|(?<![\w+.-])(?P<w>\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\w-])"),
     "national_id": r"(?<![\w-])(?P<v>\d{3}-\d{2}-\d{4})(?![\w-])",
@@ -91,29 +91,77 @@ def _iban_check(country: str, account: str) -> str:
     return f"{98 - int(''.join(str(int(c, 36)) for c in account + country + '00')) % 97:02d}"
 
 
+def _valid_card(text: str) -> bool:
+    plain = re.sub(r"[ -]", "", text)
+    return _luhn_digit(plain[:-1]) == plain[-1]
+
+
 def _plausible(kind: str, text: str) -> bool:
     if kind not in ("secret", "email", "person") and not text.isascii():
         return False  # digits of other scripts
     plain = re.sub(r"[ -]", "", text)
     if kind == "card":
-        return len(plain) == 16 or _luhn_digit(plain[:-1]) == plain[-1]
+        return len(plain) == 16 or _valid_card(text)
     if kind == "iban":
         return _iban_check(plain[:2], plain[4:]) == plain[2:4]
     return True
 
 
+def _cards(run: str) -> list[tuple[int, int]]:
+    """Card numbers in a run of digit groups, which may hold an expiry date or
+    a security code besides. Valid and long numbers come first."""
+    groups = [m.span() for m in re.finditer(r"\d+", run)]
+    spans = []
+    for i, (start, _) in enumerate(groups):
+        digits, short = 0, False
+        for a, end in groups[i:i + 19]:
+            # Inside a longer run, only the last group of a card is short.
+            if (digits := digits + end - a) > 19:
+                break
+            if digits >= 13 and (not short or end - start == len(run)) and _plausible("card", run[start:end]):
+                spans.append((not _valid_card(run[start:end]), -digits, start, end))
+            short |= end - a < 4
+    chosen: list[tuple[int, int]] = []
+    for _, _, start, end in sorted(spans):
+        if all(end <= a or start >= b for a, b in chosen):
+            chosen.append((start, end))
+    return sorted(chosen)
+
+
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, without the upper-case words around them."""
+    at = 0
+    while m := _COMPILED["iban"].search(text, at):
+        start, end = m.span("v")
+        ends = [end, *(start + i for i in range(end - start - 1, 14, -1) if text[start + i] == " ")]
+        end = next((e for e in ends if _plausible("iban", text[start:e])), 0)
+        if end:
+            yield start, end
+        at = end or start + 4  # a number may begin inside what was refused
+
+
+def _candidates(kind: str, text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and gender of what may be an entity of the kind."""
+    if kind == "iban":
+        yield from ((start, end, "") for start, end in _ibans(text))
+        return
+    for m in _COMPILED[kind].finditer(text):
+        start, end = m.span("w" if kind == "phone" and m["v"] is None else "v")
+        if kind == "card":
+            yield from ((start + a, start + b, "") for a, b in _cards(m["v"]))
+        elif _plausible(kind, text[start:end]):
+            yield start, end, _GENDER[m["title"]] if kind == "person" else ""
+
+
 def find_entities(text: str) -> list[Entity]:
     """Entities of one text in order, without overlaps."""
     found: list[Entity] = []
-    for kind, pattern in _COMPILED.items():
+    for kind in PATTERNS:
         if not _NEEDS[kind].search(text):
             continue
-        for m in pattern.finditer(text):
-            group = "w" if kind == "phone" and m["v"] is None else "v"
-            start, end = m.span(group)
-            if _plausible(kind, m[group]) and all(end <= e.start or start >= e.end for e in found):
-                gender = _GENDER[m["title"]] if kind == "person" else ""
-                found.append(Entity(start, end, kind, m[group], gender))
+        for start, end, gender in _candidates(kind, text):
+            if all(end <= e.start or start >= e.end for e in found):
+                found.append(Entity(start, end, kind, text[start:end], gender))
     return sorted(found)
 
 

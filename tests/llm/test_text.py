@@ -63,6 +63,23 @@ def test_surrogates_keep_kind_format_and_reference():
     assert found[8].split()[1] == found[10] and found[8].split()[0] in private.GIVEN["latin", "m"]
 
 
+@pytest.mark.parametrize("text, number", [
+    ("card 4111 1111 1111 1111 12/27", "4111 1111 1111 1111"),
+    ("card 4111 1111 1111 1111 737, thanks", "4111 1111 1111 1111"),
+    ("4111111111111111 12 27 737", "4111111111111111"),
+    ("12/27 4111-1111-1111-1111", "4111-1111-1111-1111"),
+    ("exp 2027 4111 1111 1111 1111", "4111 1111 1111 1111"),
+    ("3782 822463 10005 1234", "3782 822463 10005"),
+    ("ES91 2100 0418 4502 0005 1332 BIC", "ES91 2100 0418 4502 0005 1332"),
+    ("ES9121000418450200051332 SWIFT CODE", "ES9121000418450200051332"),
+    ("NR12 ES91 2100 0418 4502 0005 1332 BIC", "ES91 2100 0418 4502 0005 1332"),
+])
+def test_numbers_beside_short_numbers_and_words(text, number):
+    # Public sample numbers that belong to nobody.
+    assert number in [e.text for e in private.find_entities(text)]
+    assert number not in private.replace_entities(text, KEY)[0]
+
+
 def test_permutation_is_one_to_one():
     assert len({private.permute(f"{i:03d}", KEY, "x") for i in range(1000)}) == 1000
     assert private.permute("Ab-9", KEY, "x")[2] == "-"
