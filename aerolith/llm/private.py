@@ -9,15 +9,18 @@ nobody without the key can reverse it.
 
 Structured entities go through a keyed permutation of all strings of their
 format: two different entities never share a surrogate. Names come from
-lists; inside a document a taken surrogate is never given to another entity.
+lists, and are made up when a list runs out. Inside a document every name word
+has one surrogate of its own, also where it stands without a title.
 """
 
 from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -43,6 +46,11 @@ FAMILY = {
     ("cyrillic", "m"): "Белов Волков Громов Жуков Зимин Крылов Лебедев Орлов Соколов Фомин".split(),
     ("cyrillic", "f"): "Белова Волкова Громова Жукова Зимина Крылова Лебедева Орлова Соколова Фомина".split(),
 }
+# Made-up names: syllables and endings by script, gender and whether it is a family name.
+SYLLABLES = {"latin": "ba do fe ka li mo nu ra se ti".split(), "cyrillic": "ба до ве ка ли мо ну ра се ти".split()}
+ENDINGS = {("latin", "f", False): "na", ("latin", "m", False): "n", ("cyrillic", "f", False): "на",
+           ("cyrillic", "m", False): "н", ("latin", "f", True): "rt", ("latin", "m", True): "rt",
+           ("cyrillic", "f", True): "нова", ("cyrillic", "m", True): "нов"}
 TITLES = {
     "m": ["Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин"],
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа"],
@@ -162,7 +170,22 @@ def find_entities(text: str) -> list[Entity]:
         for start, end, gender in _candidates(kind, text):
             if all(end <= e.start or start >= e.end for e in found):
                 found.append(Entity(start, end, kind, text[start:end], gender))
-    return sorted(found)
+    return sorted(found + _untitled(text, found))
+
+
+def _untitled(text: str, found: list[Entity]) -> list[Entity]:
+    """Mentions without a title of the people in ``found``."""
+    words = {w for e in found if e.kind == "person" for w in e.text.split(" ")}
+    if not words:
+        return []
+    word = f"(?:{'|'.join(map(re.escape, sorted(words, key=len, reverse=True)))})"
+    taken = sorted((e.start, e.end) for e in found)
+    mentions = []
+    for m in re.finditer(rf"(?<![\w-]){word}(?: {word})*(?![\w-])", text):
+        at = bisect_left(taken, (m.end(),))
+        if not at or taken[at - 1][1] <= m.start():
+            mentions.append(Entity(m.start(), m.end(), "person", m[0], ""))
+    return mentions
 
 
 def _keyed(key: bytes, *parts: object) -> int:
@@ -242,17 +265,33 @@ SURROGATES: dict[str, Callable[[str, bytes, str], str]] = {
     "secret": _secret, "private_key": permute, "access_key": permute, "national_id": permute}
 
 
-def _person(name: str, gender: str, key: bytes, tweak: str) -> str:
-    """Given and family names are mapped word by word, so that a person named
-    in full and later by family name alone stays the same person."""
-    words = name.split(" ")
-    out = []
-    for i, word in enumerate(words):
-        script = "cyrillic" if re.search("[а-яё]", word) else "latin"
-        family = i == len(words) - 1
-        names = FAMILY.get((script, ""), FAMILY.get((script, gender))) if family else GIVEN[script, gender]
-        out.append(names[_keyed(key, tweak, family, word) % len(names)])
-    return " ".join(out)
+def _names_for(word: str, gender: str, family: bool, key: bytes) -> Iterator[str]:
+    """Surrogates for a name word, best first: the list from a keyed place on,
+    then made-up names without end."""
+    script = "cyrillic" if re.search("[а-яё]", word) else "latin"
+    names = FAMILY.get((script, ""), FAMILY.get((script, gender))) if family else GIVEN[script, gender]
+    at = _keyed(key, "person", family, word) % len(names)
+    yield from names[at:] + names[:at]
+    for n in count():
+        made = _keyed(key, "made-up", family, word, n)
+        syllables = [SYLLABLES[script][made // 10**i % 10] for i in range(3 + n // 100)]
+        yield "".join(syllables).capitalize() + ENDINGS[script, gender, family]
+
+
+def _name_surrogates(entities: list[Entity], key: bytes) -> dict[str, str]:
+    """One surrogate for each name word of a document, no two alike, so that a
+    person named in full, by family name or without a title stays the same."""
+    people = [e for e in entities if e.kind == "person" and e.gender]
+    taken = {word for e in people for word in e.text.split(" ")}
+    chosen: dict[str, str] = {}
+    for e in people:
+        words = e.text.split(" ")
+        for i, word in enumerate(words):
+            if word not in chosen:
+                chosen[word] = next(new for new in _names_for(word, e.gender, i == len(words) - 1, key)
+                                    if new not in taken)
+                taken.add(chosen[word])
+    return chosen
 
 
 def _identity(entity: Entity) -> tuple[str, str]:
@@ -266,20 +305,22 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
     """The text with surrogates, and where they are in it (in code points)."""
     entities = find_entities(text)
     originals = {_identity(e) for e in entities}
+    names = _name_surrogates(entities, key)
     owner: dict[tuple[str, str], tuple[str, str]] = {}
     out, spans, at, length = [], [], 0, 0
     for e in entities:
         own, attempt = _identity(e), 0
-        while True:
-            tweak = f"{e.kind}{attempt or ''}"
-            new = (_person(e.text, e.gender, key, tweak) if e.kind == "person"
-                   else SURROGATES[e.kind](e.text, key, tweak))
+        while e.kind != "person":
+            new = SURROGATES[e.kind](e.text, key, f"{e.kind}{attempt or ''}")
             identity = _identity(e._replace(text=new))
             free = owner.get(identity, own) == own and identity not in originals
             if free or attempt == 100:  # a short secret may have no free surrogate left
                 break
             attempt += 1
-        owner[identity] = own
+        if e.kind == "person":
+            new = " ".join(names[word] for word in e.text.split(" "))
+        else:
+            owner[identity] = own
         out += [text[at:e.start], new]
         length += e.start - at
         spans.append({"kind": e.kind, "start": length, "length": len(new)})

@@ -92,6 +92,22 @@ def test_surrogates_leave_other_text_alone(spark):
     assert [got[i].text for i in range(4)] == texts[:4]
     assert got[4].text == private.replace_entities(PRIVATE, private.blake2b(private.DEFAULT_KEY.encode()).digest())[0]
 
+def test_people_of_a_document_stay_distinct_and_the_same():
+    # Made-up people, more than the lists have names.
+    names = [f"{a}{b}{c}" for a in ("Mc", "Van", "Ost") for b in ("al", "er", "in", "or") for c in ("by", "den", "ski", "um")]
+    text = " ".join(f"Mr John {n} came. Mrs {n} left. {n} said so, and John {n} too." for n in names)
+    new, spans = private.replace_entities(text, KEY)
+    found = [new[s["start"]:s["start"] + s["length"]] for s in spans]
+    assert len(found) == 4 * len(names)
+    families = [f.split()[-1] for f in found]
+    assert all(len(set(families[i:i + 4])) == 1 for i in range(0, len(families), 4))
+    assert len(set(families)) == len(names)
+    assert not any(n in new for n in [*names, "John"])
+    russian = " ".join(f"господин {n}ов и госпожа {n}ова." for n in "Абак Бур Вет Гур Дал Жар Зуб Кат Лас Мур Нос Пир".split())
+    new, spans = private.replace_entities(russian, KEY)
+    assert len({new[s["start"]:s["start"] + s["length"]] for s in spans}) == 24
+
+
 
 def _counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
