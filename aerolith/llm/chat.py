@@ -5,8 +5,10 @@ prefixes of a conversation are rendered, and where one output goes on from the
 one before, the new part is the span of the added turn. A template that
 changes what it rendered earlier is detected and reported.
 
-Conversations are streamed turn by turn from sorted partitions. A worker holds
-a window of turns, never a whole conversation, so its length has no bound.
+Conversations are streamed turn by turn from sorted partitions. For a template
+declared ``turnwise`` a worker holds a window of turns, never a whole
+conversation, so its length has no bound. Any other template is given every
+prefix in full, which takes time in proportion to the square of the length.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Turns of context that each rendering starts from; see ``render_turns``.
+# Turns of context for turnwise templates; see ``render_turns``.
 CONTEXT_TURNS = 16
 TURNS_SCHEMA = ("conv_id long, position long, role string, text string, formatted string, "
                 "loss string, rewritten boolean")
@@ -34,6 +36,13 @@ class Turn(NamedTuple):
 
 Template = Callable[[list[Turn]], str]
 
+def turnwise(template: Template) -> Template:
+    """Declare that a template renders each turn by itself, whatever stands
+    before it, so that long conversations need not be rendered from the start."""
+    template.turnwise = True
+    return template
+
+
 OPEN, CLOSE = "### ", " </turn>\n"
 _CONTROL = re.compile(r"[\\#<:]")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -50,6 +59,7 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+@turnwise
 def marked_turns(turns: list[Turn]) -> str:
     """The library's own template: ``### role: text </turn>`` for each turn."""
     return "".join(f"{OPEN}{escape(t.role)}: {escape(t.text)}{CLOSE}" for t in turns)
@@ -73,16 +83,17 @@ def render_turns(turns: Iterator[Turn], template: Template,
                  context: int = CONTEXT_TURNS) -> Iterator[Rendered]:
     """Each turn with the text that it adds to the rendered conversation.
 
-    Up to ``2 * context`` turns the whole prefix is rendered. In longer
-    conversations a rendering starts from the first turn, which often holds
-    instructions, and the last turns of the prefix, so that the work stays in
-    proportion to the length. ``rewritten`` says that adding the turn changed
+    The whole prefix is rendered for each turn. Only for a ``turnwise`` template
+    a rendering starts from the first turn and the last ``context`` turns once
+    there are ``2 * context``, so that the work stays in proportion to the
+    length. ``rewritten`` says that adding the turn changed
     earlier output; its span then starts at the first character that differs.
     """
+    alone = getattr(template, "turnwise", False)
     window: list[Turn] = []
     before = template([])
     for turn in turns:
-        if len(window) >= 2 * context:
+        if alone and len(window) >= 2 * context:
             window = [window[0], *window[-context:]]
             before = template(window)
         window.append(turn)

@@ -36,6 +36,18 @@ def test_chat_round_trip_and_digests(spark):
     assert chat.format_turns(df.limit(0)).count() == 0
 
 
+def test_templates_see_whole_prefixes_of_long_conversations():
+    turns = [chat.Turn("assistant" if i % 2 else "user", f"text {i}") for i in range(90)]
+
+    def numbered(turns):  # demands alternating roles
+        assert all(a.role != b.role for a, b in zip(turns, turns[1:]))
+        return "".join(f"{i}. {t.text}\n" for i, t in enumerate(turns))
+
+    assert [r.span for r in chat.render_turns(iter(turns), numbered)] == [f"{i}. text {i}\n" for i in range(90)]
+    forgetful = chat.render_turns(iter(turns), lambda turns: "".join(t.text for t in turns[-40:]))
+    assert [r.rewritten for r in forgetful] == [False] * 40 + [True] * 50
+
+
 def test_a_template_that_rewrites_history_is_detected():
     def last_only(turns):  # shows the text of the last turn only
         return "".join(f"[{t.text if t is turns[-1] else '...'}]" for t in turns)
@@ -80,18 +92,6 @@ def test_numbers_beside_short_numbers_and_words(text, number):
     assert number not in private.replace_entities(text, KEY)[0]
 
 
-def test_permutation_is_one_to_one():
-    assert len({private.permute(f"{i:03d}", KEY, "x") for i in range(1000)}) == 1000
-    assert private.permute("Ab-9", KEY, "x")[2] == "-"
-
-
-def test_surrogates_leave_other_text_alone(spark):
-    texts = [None, "", "Version 1.2.3.4.5 of 2024-01-02, 12,000 words; see M. 7.", "x" * 300_000, PRIVATE]
-    df = spark.createDataFrame([(i, t, "y") for i, t in enumerate(texts)], "doc_id long, text string, new string")
-    got = {r.doc_id: r for r in private.replace_private_data(df).collect()}
-    assert [got[i].text for i in range(4)] == texts[:4]
-    assert got[4].text == private.replace_entities(PRIVATE, private.blake2b(private.DEFAULT_KEY.encode()).digest())[0]
-
 def test_people_of_a_document_stay_distinct_and_the_same():
     # Made-up people, more than the lists have names.
     names = [f"{a}{b}{c}" for a in ("Mc", "Van", "Ost") for b in ("al", "er", "in", "or") for c in ("by", "den", "ski", "um")]
@@ -108,6 +108,18 @@ def test_people_of_a_document_stay_distinct_and_the_same():
     assert len({new[s["start"]:s["start"] + s["length"]] for s in spans}) == 24
 
 
+def test_permutation_is_one_to_one():
+    assert len({private.permute(f"{i:03d}", KEY, "x") for i in range(1000)}) == 1000
+    assert private.permute("Ab-9", KEY, "x")[2] == "-"
+
+
+def test_surrogates_leave_other_text_alone(spark):
+    texts = [None, "", "Version 1.2.3.4.5 of 2024-01-02, 12,000 words; see M. 7.", "x" * 300_000, PRIVATE]
+    df = spark.createDataFrame([(i, t, "y") for i, t in enumerate(texts)], "doc_id long, text string, new string")
+    got = {r.doc_id: r for r in private.replace_private_data(df).collect()}
+    assert [got[i].text for i in range(4)] == texts[:4]
+    assert got[4].text == private.replace_entities(PRIVATE, private.blake2b(private.DEFAULT_KEY.encode()).digest())[0]
+
 
 def _counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
