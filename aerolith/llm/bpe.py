@@ -147,12 +147,14 @@ class Vocabulary:
             known[piece] = (self.packed[at] if self.tokens[at] == key
                             else array("i", self.merge(key)).tobytes())
         for stretch, ps in cut:
-            if len(ps) > 1:
+            if ps != [stretch]:
                 known[stretch] = b"".join(map(known.__getitem__, ps))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text; NULL counts as empty."""
-        cut = [stretches(t) if t else [] for t in texts]
+        # Other patterns may have pre-tokens that go on after a space.
+        parts = stretches if self.pattern == SPLIT_PATTERN else lambda text: [text]
+        cut = [parts(t) if t else [] for t in texts]
         if len(self.cache) > CACHE_ENTRIES:
             self.cache.clear()
         if new := set(chain.from_iterable(cut)).difference(self.cache):
@@ -164,15 +166,16 @@ class Vocabulary:
         return b"".join(self.bytes_of[ids].tolist())
 
 
-_BLANK_RUN = re.compile(r"\s \s")
+_BLANK_RUN = re.compile(r"\s \s|\s \Z")
 
 
 def stretches(text: str) -> list[str]:
     """Cut ``text`` before its spaces, where pre-tokens always end too.
 
     A pre-token holds no space but as its first character, unless it is a run
-    of white space. Only a space with white space on both sides may lie inside
-    such a run; a text that has one is left whole.
+    of white space. Only a space with white space before it and more white
+    space or the end of the text after it may lie inside such a run; a text
+    that has one is left whole.
     """
     if _BLANK_RUN.search(text):
         return [text]

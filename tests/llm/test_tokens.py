@@ -27,6 +27,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(text):
     assert VOCABULARY.decode(ids).decode() == text
 
 
+@pytest.mark.parametrize("pattern", [bpe.SPLIT_PATTERN, r"[^ ]+ ?| +"])
+@pytest.mark.parametrize("text", ["a  ", "a   ", "a\t ", " ", "  ", "a a", "a b a  b ", "a  a"])
+def test_tokens_of_several_spaces_and_other_patterns(pattern, text):
+    ranks = {bytes([i]): i for i in range(256)} | {b"  ": 256, b"a ": 257, b"\t ": 258}
+    library = tiktoken.Encoding("spaces", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    assert bpe.Vocabulary(ranks, pattern).encode([text])[0].tolist() == library.encode_ordinary(text)
+
+
 def test_perfect_hash_is_minimal():
     keys = VOCABULARY.tokens
     assert VOCABULARY.hash.index(keys).tolist() == list(range(len(keys)))
