@@ -6,13 +6,16 @@ cells that can hold a place within ``max_km`` of it (its own band and the
 two next to it, and in each band the longitude columns its search circle can
 reach at that band's latitudes). An equi-join on the cell finds the
 candidates, the haversine distance filters them, and the nearest wins, ties
-to the smaller place id. Nothing compares a point with every place, and the
-place table is never copied.
+to the smaller place id. The search runs outward: first in small cells, and only
+points without a place nearby go on to larger ones, so that a point in a town is
+not compared with all places of its region. Nothing compares a point with every
+place, and the place table is never copied.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,8 @@ EARTH_RADIUS_KM = 6371.0
 DEFAULT_MAX_KM = 50.0
 # Distances closer than this are ties, broken by the smaller place id.
 TIE_KM = 1e-9
+# Search radii, as shares of the largest one.
+SEARCH_LEVELS = (1 / 16, 1 / 4, 1.0)
 ADDRESS_FIELDS = ["prefecture", "city", "street", "pincode"]
 
 
@@ -94,11 +99,9 @@ def point_cells(points: DataFrame, max_km: float = DEFAULT_MAX_KM,
         "_col", F.explode(F.array_distinct(cols))).drop("_pband")
 
 
-def nearest_places(points: DataFrame, places: DataFrame, max_km: float = DEFAULT_MAX_KM,
-                   radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """For distinct ``lat, lon`` points: ``lat, lon, place_id, distance_km`` of the
-    nearest place within ``max_km`` (inclusive); only points with a match."""
-    pts = point_cells(points.select("lat", "lon").distinct(), max_km, radius_km)
+def _nearest_within(points: DataFrame, places: DataFrame, max_km: float, radius_km: float) -> DataFrame:
+    """The nearest place within ``max_km`` of each point, searched in cells of that size."""
+    pts = point_cells(points, max_km, radius_km)
     cells = place_cells(places.select("place_id", "lat", "lon"), max_km, radius_km).select(
         "place_id", F.col("lat").alias("_plat"), F.col("lon").alias("_plon"), "_band", "_col")
     # The point side is a few cells per station; the planner's size
@@ -115,6 +118,26 @@ def nearest_places(points: DataFrame, places: DataFrame, max_km: float = DEFAULT
     return best.select("lat", "lon", "place_id", "distance_km").dropDuplicates(["lat", "lon"])
 
 
+def nearest_places(points: DataFrame, places: DataFrame, max_km: float = DEFAULT_MAX_KM,
+                   radius_km: float = EARTH_RADIUS_KM,
+                   levels: Sequence[float] = SEARCH_LEVELS) -> DataFrame:
+    """For distinct ``lat, lon`` points: ``lat, lon, place_id, distance_km`` of the
+    nearest place within ``max_km`` (inclusive); only points with a match.
+
+    ``levels`` are the search radii as shares of ``max_km``, smallest first.
+    """
+    left, settled = points.select("lat", "lon").distinct(), None
+    for share in levels[:-1]:
+        reach = max_km * share
+        # The margin finds places that tie with one right at the edge.
+        near = _nearest_within(left, places, reach + 2 * TIE_KM, radius_km).filter(
+            F.col("distance_km") <= reach).checkpoint()
+        settled = near if settled is None else settled.unionByName(near)
+        left = left.join(near, ["lat", "lon"], "left_anti")
+    far = _nearest_within(left, places, max_km * levels[-1], radius_km)
+    return far if settled is None else settled.unionByName(far)
+
+
 def place_addresses(gazetteer: DataFrame) -> DataFrame:
     """``place_id`` and the four address fields by the fallback order."""
     return gazetteer.select("place_id", *address_fields(F.col("address")))

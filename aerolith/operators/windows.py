@@ -9,6 +9,10 @@ date, and a row within ``lookback`` of the next midnight is also copied into
 the next day's bucket. A day bucket then holds everything its rows' windows
 need, the frame is an ordinary RANGE frame, and the copies are dropped after
 the window. One shuffle serves both the rolling and the daily mean.
+
+Longer windows are cut into time slices (``long_rolling_means``): whole slices
+are added up from partial sums, and single rows are read only in the first and the
+last slice of a window.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from aerolith.functions.calendar import epoch_micros, obs_date, time_of_day_micr
 
 HOUR_MICROS = 3_600_000_000
 NULL_TIME_SPREAD = 1024
+# Slices of a long window; they divide an hour evenly.
+WINDOW_SLICES = 48
 
 
 def station_time_means(
@@ -41,8 +47,11 @@ def station_time_means(
     """
     rolling = rolling or {}
     daily = daily or {}
-    if lookback_hours >= 24:
-        raise ValueError("lookback must be shorter than a day")
+    if rolling and lookback_hours >= 24:
+        df = long_rolling_means(df, rolling, lookback_hours, key, ts)
+        if not daily:
+            return df
+        rolling, lookback_hours = {}, 0
     home = obs_date(F.col(ts))
     # The next day's frames reach back into this day when the time of day is
     # at least (24 - lookback) hours.
@@ -73,6 +82,56 @@ def station_time_means(
     return out.filter(F.col("_home")).drop("_bucket", "_home", "_salt")
 
 
+def long_rolling_means(df: DataFrame, rolling: dict[str, str], lookback_hours: int,
+                       key: str = "stationid", ts: str = "obsdate") -> DataFrame:
+    """Add means over ``[t - lookback_hours, t]`` for windows of any length.
+
+    ``rolling`` maps output names to measures, with the meaning it has in
+    ``station_time_means``. A window always spans ``WINDOW_SLICES`` slices: it
+    starts as far into its first slice as ``t`` lies in the last one. So a row is
+    put into its own slice and, as a copy moved on by the length of the window,
+    into the slice whose windows begin with it. Rows up to ``t`` and copies from
+    ``t`` on are the two ends of the window; the slices between come from a table
+    with one row per station and slice. No task holds more than two slices.
+    """
+    length = int(lookback_hours) * HOUR_MICROS
+    width = length // WINDOW_SLICES
+    null_time = F.col(ts).isNull()
+    salt = F.when(null_time, F.pmod(F.xxhash64(*df.columns), F.lit(NULL_TIME_SPREAD))).otherwise(0)
+    measures = sorted(set(rolling.values()))
+    timed = df.withColumns({"_at": epoch_micros(F.col(ts)), "_salt": salt})
+    sliced = timed.withColumn("_slice", F.floor(F.col("_at") / width).cast("long"))
+
+    sums = sliced.filter(~null_time).groupBy(key, "_slice").agg(
+        *[a for m in measures for a in (F.sum(m).alias(f"_s_{m}"), F.count(m).alias(f"_n_{m}"))])
+    inner = Window.partitionBy(key).orderBy("_slice").rangeBetween(1 - WINDOW_SLICES, -1)
+    whole = sums.select(F.col(key).alias("_key"), F.col("_slice").alias("_of"), *[
+        F.coalesce(F.sum(f"_{k}_{m}").over(inner), F.lit(0)).alias(f"_{k}_{m}")
+        for m in measures for k in "sn"])
+
+    moved = F.array(F.struct(F.lit(True).alias("own"), F.col("_slice").alias("slice"), F.col("_at").alias("at")),
+                    F.struct(F.lit(False).alias("own"), (F.col("_slice") + WINDOW_SLICES).alias("slice"),
+                             (F.col("_at") + length).alias("at")))
+    copies = sliced.withColumn("_c", F.explode(F.when(null_time, F.slice(moved, 1, 1)).otherwise(moved)))
+    own = F.col("_c.own")
+    rows = copies.select(*[F.col(c) if c in {key, *measures} else F.when(own, F.col(c)).alias(c)
+                           for c in df.columns],
+                         own.alias("_own"), F.col("_c.slice").alias("_slice"), F.col("_c.at").alias("_at"), "_salt")
+    part = Window.partitionBy(key, "_slice", "_salt")
+    upto = part.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    since = part.orderBy(F.col("_at").desc()).rangeBetween(Window.unboundedPreceding, 0)
+    for m in measures:
+        for kind, total in (("s", F.sum), ("n", F.count)):
+            ends = [F.coalesce(total(F.when(mine, F.col(m))).over(frame), F.lit(0))
+                    for mine, frame in ((F.col("_own"), upto), (~F.col("_own"), since))]
+            rows = rows.withColumn(f"_e{kind}_{m}", ends[0] + ends[1])
+    joined = rows.filter("_own").join(
+        whole, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_slice") == F.col("_of")), "left")
+    means = {name: (F.col(f"_es_{m}") + F.col(f"_s_{m}")) / F.nullif(F.col(f"_en_{m}") + F.col(f"_n_{m}"), F.lit(0))
+             for name, m in rolling.items()}
+    return joined.select(*df.columns, *[mean.alias(name) for name, mean in means.items()])
+
+
 def daily_station_means(df: DataFrame, measures: dict[str, str], key: str = "stationid",
                         ts: str = "obsdate") -> DataFrame:
     """One row per (station, date) with day means and the day's row count.

@@ -83,6 +83,49 @@ def test_rolling_matches_brute_force(spark):
         assert (g is None and expect is None) or math.isclose(g, expect, rel_tol=1e-12)
 
 
+def test_long_windows_match_brute_force(spark):
+    rnd = random.Random(17)
+    rows = [("A", None, 3.0, 1.0), ("B", None, None, None)]
+    for s in ["A", "B"]:
+        t = dt.datetime(1969, 12, 1)
+        for _ in range(500):
+            t += dt.timedelta(minutes=rnd.choice([0, 0, 10, 60, 600, 1440, 7200]))
+            rows.append((s, t, rnd.choice([None, round(rnd.random() * 5, 3)]), 1.0))
+    rows.append(("A", t + dt.timedelta(days=9), float("nan"), 2.0))
+    df = spark.createDataFrame(rows, OBS)
+    for hours in (24, 720):
+        out = station_time_means(df, rolling={"r": "co"}, daily={"d": "pm25"}, lookback_hours=hours)
+        assert out.columns == [*df.columns, "r", "d"]
+        got = out.collect()
+        assert len(got) == len(rows)
+        for r in got:
+            window = [c for s, t, c, _ in rows if r.obsdate and t and s == r.stationid and c is not None
+                      and r.obsdate - dt.timedelta(hours=hours) <= t <= r.obsdate]
+            expect = sum(window) / len(window) if window else None
+            assert (r.r is None) == (expect is None)
+            assert expect is None or math.isclose(r.r, expect, rel_tol=1e-12) or (
+                math.isnan(r.r) and math.isnan(expect))
+
+
+def test_quantiles_of_distinct_values_in_passes(spark):
+    rnd = random.Random(13)
+    values = {"far": [rnd.gauss(0, 1) for _ in range(3000)] + [9999.0, -1e308, 1e308],
+              "odd": [float("nan")] * 40 + [float("inf")] * 300 + [rnd.random() for _ in range(500)] + [-float("inf")],
+              "few": [1.5, 2.5], "same": [7.0] * 900, None: [rnd.random() * 1e-300 for _ in range(700)],
+              "none": [None] * 3}
+    df = spark.createDataFrame([(k, v, 1.0) for k, vs in values.items() for v in vs],
+                               "k string, v double, w double")
+    probs = (0.0, 0.2, 0.5, 0.8, 1.0)
+    got = {r.k: r for r in exact_quantiles(df, ["k"], ["v", "w"], probs, task_values=50).collect()}
+    want = {r.k: r.q for r in df.groupBy("k").agg(
+        F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()}
+    assert set(got) == set(values) and got["none"].v_q is None
+    for k in set(values) - {"none"}:
+        assert got[k].w_q == [1.0] * 5
+        for a, b in zip(got[k].v_q, want[k]):
+            assert math.isclose(a, b, rel_tol=1e-12) or (math.isnan(a) and math.isnan(b)), k
+
+
 def test_exact_quantiles_interpolate(spark):
     rows = [("S", v) for v in [10.0, 20.0, 30.0, 40.0, 50.0, None]] + [("C", 5.0)] * 4 + [("N", None)]
     df = spark.createDataFrame(rows, "stationid string, ws double")
@@ -138,7 +181,12 @@ def test_nearest_place_matches_brute_force(spark):
     places = [(i, 30 + rnd.random() * 15, 128 + rnd.random() * 18) for i in range(600)]
     places += [(1000, 89.9, 10.0), (1001, 89.95, -170.0), (1002, 0.0, 179.9), (1003, 0.0, -179.95)]
     points = [(30 + rnd.random() * 15, 128 + rnd.random() * 18) for _ in range(80)]
-    points += [(89.99, 100.0), (0.1, -179.99), (0.0, 180.2), (95.0, 10.0), (-91.0, 0.0)]
+    # A town, where places are found in small cells, and two that tie at the edge of the first search.
+    places += [(2000 + i, 36 + rnd.random() / 10, 140 + rnd.random() / 10) for i in range(300)]
+    points += [(36 + rnd.random() / 8, 140 + rnd.random() / 8) for _ in range(40)]
+    edge = math.degrees(50 / 16 / 6371)
+    places += [(3001, 20.0 + edge, 100.0), (3000, 20.0 - edge, 100.0)]
+    points += [(20.0, 100.0), (89.99, 100.0), (0.1, -179.99), (0.0, 180.2), (95.0, 10.0), (-91.0, 0.0)]
     pdf = spark.createDataFrame(places, "place_id long, lat double, lon double")
     qdf = spark.createDataFrame(points, "lat double, lon double")
     got = {(r.lat, r.lon): (r.place_id, r.distance_km) for r in geo.nearest_places(qdf, pdf).collect()}
