@@ -8,8 +8,12 @@ postcodes, and a declared schema would bind by position instead of by name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolith.schema import READING_COLUMNS
 
@@ -41,6 +45,43 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = Non
                        for c in columns])
 
 
+RECORD_COL = "damaged_record"
+
+
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """All records of headered CSV files as text columns, damaged ones marked.
+
+    Adds ``n_fields``, ``problem`` (``missing fields``, ``extra fields`` or NULL)
+    and ``damaged_record``, the text of a record with a problem. Files are split among tasks, except for those with line
+    breaks inside quotes: where a record begins can only be told from their start.
+    """
+    lines = spark.read.text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    whole = {row[0] for row in lines.filter(quotes % 2 == 1).select(F.input_file_name()).distinct().collect()}
+    files = lines.inputFiles()
+    if not files:
+        raise FileNotFoundError(f"no CSV files in {path}")
+    header = spark.read.option("header", True).option("escape", '"').csv(unquote(files[0])).columns
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*header, RECORD_COL]])
+    # Fields can be counted only if all columns are parsed.
+    reader = (spark.read.schema(schema).option("header", True).option("columnPruning", False).option("enforceSchema", False)
+              .option("escape", '"').option("columnNameOfCorruptRecord", RECORD_COL)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    parts = [reader.option("multiLine", wrapped).csv([unquote(f) for f in files if (f in whole) == wrapped])
+             for wrapped in (False, True) if any((f in whole) == wrapped for f in files)]
+    width = len(header)
+    fields = F.coalesce(field_count(F.col(RECORD_COL)), F.lit(width)).cast("int")
+    problem = F.when(fields < width, "missing fields").when(fields > width, "extra fields")
+    return normalize_headers(reduce(DataFrame.unionByName, parts)).withColumns(
+        {"n_fields": fields, "problem": problem})
+
+
+def field_count(record: Column) -> Column:
+    """Fields of a CSV record; commas inside quotes don't separate fields."""
+    bare = F.regexp_replace(record, '"[^"]*"', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
+
+
 def normalize_headers(df: DataFrame, required: list[str] | None = None) -> DataFrame:
     """Trim and lower-case column names; raise ``ValueError`` if a required one is missing."""
     out = df.toDF(*[c.strip().lower() for c in df.columns])

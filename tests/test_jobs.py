@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aerolith.plans import calendar, features, ingest, stations
 from aerolith.schema import EXPORT_COLUMNS, FEATURE_COLUMNS
 from aerolith.sources.sinks import write_export_csv, write_parquet
-from aerolith.sources.tables import read_export, read_raw_csv, read_table
+from aerolith.sources.tables import read_csv_records, read_export, read_raw_csv, read_table
 from aerolith.streaming import jobs as streaming
 
 
@@ -61,6 +61,39 @@ def test_ingest_job_types_and_quarantines(spark, sf0001, tmp_out):
     assert obs.exceptAll(direct).count() == 0 and direct.exceptAll(obs).count() == 0
 
 
+def test_damaged_csv_lines_are_quarantined(spark, tmp_out):
+    # Made-up deliveries: the second file has a line break inside quotes.
+    header = "stationid,obsdate,so2,remarks\n"
+    files = {"a": "01,2024-01-01 01:00,0.5,ok\n02,2024-01-01 01:00\n03,2024-01-01 02:00,1,a,b\n",
+             "b": '04,2024-01-01 03:00,x,"two\nlines, ""quoted"""\n05,2024-01-01 04:00,2,\n06,"cut, here"\n'}
+    os.makedirs(f"{tmp_out}/in")
+    for name, body in files.items():
+        with open(f"{tmp_out}/in/{name}.csv", "w") as out:
+            out.write(header + body)
+    counts = ingest.run_ingest(spark, f"{tmp_out}/in", f"{tmp_out}/obs", f"{tmp_out}/bad")
+    assert counts == {"written": 3, "quarantined": 4}
+    assert {(r.stationid, r.so2) for r in spark.read.parquet(f"{tmp_out}/obs").collect()} == {
+        ("01", 0.5), ("04", None), ("05", 2.0)}
+    bad = spark.read.parquet(f"{tmp_out}/bad").collect()
+    assert {(r.problem, (r.damaged_record or "").strip(), *r.bad_columns) for r in bad} == {
+        ("missing fields", "02,2024-01-01 01:00"), ("extra fields", "03,2024-01-01 02:00,1,a,b"),
+        ("missing fields", '06,"cut, here"'), (None, "", "so2")}
+    assert len({(r.source_file, r.line_no) for r in bad}) == 4
+
+
+def test_only_files_with_quoted_line_breaks_are_read_whole(spark, tmp_out):
+    os.makedirs(f"{tmp_out}/in")
+    with open(f"{tmp_out}/in/large.csv", "w") as out:
+        out.write("stationid,remarks\n" + '01,"a, b"\n' * 50_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        records = read_csv_records(spark, f"{tmp_out}/in")
+        assert records.rdd.getNumPartitions() > 3
+        assert records.filter("damaged_record IS NULL AND remarks = 'a, b'").count() == 50_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_rejects_name_columns_in_order(spark, sf0001):
     rej = ingest.raw_reading_rejects(spark, sf0001).collect()
     order = ["obsdate", "so2", "no", "no2", "nox", "co", "ox", "nmhc", "ch4", "thc", "spm",
