@@ -10,8 +10,8 @@ all documents is cut like any other.
 
 Neighbours whose signatures are alike are candidates. Every link that joins
 documents is confirmed on their full shingle sets. A dense group is first compared
-with one of its members; further candidates are looked at only while they would
-join parts that are still separate, so copies are never expanded into all pairs.
+with one of its members; further candidates are looked at only where that has not
+joined them, so copies are never expanded into all pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.operators.components import connected_components
+from aerolith.operators.joins import sized_broadcast
 from aerolith.session import written_table
 from aerolith.sources.tables import read_table
 
@@ -125,26 +126,23 @@ def _neighbours(batches: Iterator[pa.RecordBatch], least_equal: float) -> Iterat
         for step in range(1, min(NEIGHBOURS, len(doc) - 1) + 1):
             at = np.arange(max(old, step), len(doc))  # pairs that end in a new row
             at = at[(region[at] == region[at - step]).all(axis=1)]
-            equal = (sketch[at] == sketch[at - step]).sum(axis=1)
-            near = equal >= least_equal
-            at, equal = at[near], equal[near]
-            found.append((np.maximum(doc[at], doc[at - step]), np.minimum(doc[at], doc[at - step]), equal))
+            at = at[(sketch[at] == sketch[at - step]).sum(axis=1) >= least_equal]
+            found.append((np.maximum(doc[at], doc[at - step]), np.minimum(doc[at], doc[at - step])))
         held = [part[-NEIGHBOURS:] for part in rows]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part), pa.int64())
-                                              for part in zip(*found)], ["a", "b", "equal"])
+                                              for part in zip(*found)], ["a", "b"])
 
 
 def candidate_pairs(signatures: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
-    """``a, b, equal``: documents that are neighbours in some order, ``a > b``, and
-    in how many places their sketches agree. Takes ``id, keys, sketch``."""
+    """``a, b``: documents with similar sketches that are neighbours in some order,
+    ``a > b``. Takes ``id, keys, sketch``."""
     share, places = percent / 100, ORDERS * DEPTH
     least_equal = places * share - SLACK * (places * share * (1 - share)) ** 0.5
     rows = signatures.select(F.posexplode("keys").alias("order", "key"), "sketch", "id").select(
         "order", "key", "sketch", "id")
     return (rows.repartitionByRange("order", "key", "id").sortWithinPartitions("order", "key", "id")
-            .mapInArrow(partial(_neighbours, least_equal=least_equal), "a long, b long, equal long")
-            .groupBy("a", "b").agg(F.first("equal").alias("equal")))
+            .mapInArrow(partial(_neighbours, least_equal=least_equal), "a long, b long").distinct())
 
 
 # ---------------------------------------------------------------- links
@@ -158,29 +156,26 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
-def _separate(pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """Pairs whose ends lie in different parts (``node, root``)."""
-    a = parts.select(F.col("node").alias("a"), F.col("root").alias("part_a"))
-    b = parts.select(F.col("node").alias("b"), F.col("root").alias("part_b"))
-    joined = pairs.join(a, "a", "left").join(b, "b", "left")
-    return joined.filter(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).drop("part_a", "part_b")
+def _leaders(pairs: DataFrame) -> DataFrame:
+    """``a, b``: for each document the smallest one within two candidate pairs."""
+    both = pairs.select("a", "b").union(pairs.select("b", "a"))
+    near = both.groupBy("a").agg(F.least("a", F.min("b")).alias("leader"))
+    far = both.join(near.select(F.col("a").alias("b"), "leader"), "b").groupBy("a").agg(
+        F.min("leader").alias("b"))
+    return far.filter("a <> b")
 
 
 def links(pairs: DataFrame, sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """Confirmed links that connect all documents which confirmed pairs connect.
 
-    Each candidate is compared with the first document of its group, then by its
-    most similar candidate pair, and last by all pairs that could still join parts.
+    Each document is compared with a leader that it shares with most of its
+    group, and then only by those pairs that the leaders have not joined yet.
     """
-    groups = written_table(connected_components(pairs), "candidate-groups")
-    stars = groups.filter("node <> root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-    found = written_table(confirmed(stars, sets, percent), "links")
-    rest = written_table(_separate(pairs, found.select(F.col("a").alias("node"), F.col("b").alias("root"))),
-                         "open-pairs")
-    closest = rest.groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b"))
-    found = written_table(found.union(confirmed(closest, sets, percent)), "links")
-    rest = _separate(rest.join(closest, ["a", "b"], "left_anti"), connected_components(found))
-    return found.union(confirmed(rest, sets, percent))
+    led = written_table(confirmed(_leaders(pairs), sets, percent), "links")
+    a, b = (led.select(F.col("a").alias(end), F.col("b").alias(f"leader_{end}")) for end in "ab")
+    apart = (pairs.join(a, "a", "left").join(b, "b", "left")
+             .filter(F.coalesce("leader_a", "a") != F.coalesce("leader_b", "b")))
+    return led.union(confirmed(apart, sets, percent))
 
 
 def similar_groups(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
@@ -202,7 +197,7 @@ def similar_groups(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     pairs = written_table(candidate_pairs(distinct, percent), "candidates")
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
     sets = written_table(docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-                         .join(ends, "id", "left_semi").select("id", _shingles("text", words).alias("shingles")),
+                         .join(sized_broadcast(ends), "id", "left_semi").select("id", _shingles("text", words).alias("shingles")),
                          "shingle-sets")
     roots = connected_components(links(pairs, sets, percent))
     named = firsts.join(roots, F.col("member") == F.col("node"), "left").select(
