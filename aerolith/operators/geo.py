@@ -17,10 +17,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.address import address_fields
+from aerolith.session import file_system, written_table
+from aerolith.sources.sinks import write_parquet
 
 EARTH_RADIUS_KM = 6371.0
 DEFAULT_MAX_KM = 50.0
@@ -178,3 +180,54 @@ def refresh_cache(cache: DataFrame, points: DataFrame, gazetteer: DataFrame,
                                                          ["lat", "lon"], "left_anti")
     fresh = lookup_points(misses, gazetteer, max_km).select("lat", "lon", *ADDRESS_FIELDS)
     return old.unionByName(fresh)
+
+
+# ---------------------------------------------------------------- stored cache
+
+# Points that are looked up and stored together; a stopped run repeats one such block at most.
+BLOCK_POINTS = 1_000_000
+ADDED = "added"
+
+
+def read_cache(spark: SparkSession, path: str) -> DataFrame:
+    """The newest entry of each point in a stored cache."""
+    entries = spark.read.parquet(path)
+    order = F.col(ADDED) if ADDED in entries.columns else F.lit(0)
+    newest = entries.groupBy("lat", "lon").agg(F.max_by(F.struct(*ADDRESS_FIELDS), order).alias("e"))
+    return newest.select("lat", "lon", "e.*")
+
+
+def extend_cache(points: DataFrame, gazetteer: DataFrame, path: str, known: DataFrame | None = None,
+                 max_km: float = DEFAULT_MAX_KM, block_points: int = BLOCK_POINTS) -> int:
+    """Look up the points that a stored cache lacks, and append them block by block.
+
+    Each block is in the cache once it is written, so a run that was stopped goes
+    on with the points that are left. ``known`` entries are copied into a new
+    cache first. Returns the number of points looked up.
+    """
+    spark = points.sparkSession
+    fs, folder = file_system(spark, path)
+
+    def append(entries: DataFrame, added: int) -> None:
+        entries.select("lat", "lon", *ADDRESS_FIELDS, F.lit(added).cast("long").alias(ADDED)).write.mode(
+            "append").option("compression", "zstd").parquet(path)
+
+    # A folder without the success marker holds no complete block yet.
+    if not fs.exists(folder.suffix("/_SUCCESS")):
+        append(known if known is not None else lookup_points(points.limit(0), gazetteer), 0)
+    newest = spark.read.parquet(path).agg(F.max(ADDED)).first()[0] or 0
+    missing = written_table(points.select("lat", "lon").distinct().join(
+        read_cache(spark, path).select("lat", "lon"), ["lat", "lon"], "left_anti"), "uncached-points")
+    total = missing.count()
+    blocks = -(-total // block_points)
+    for block in range(blocks):
+        part = missing.filter(F.pmod(F.xxhash64("lat", "lon"), F.lit(blocks)) == block)
+        append(lookup_points(part, gazetteer, max_km), newest + 1 + block)
+    return total
+
+
+def compact_cache(spark: SparkSession, path: str) -> str | None:
+    """Rewrite a stored cache with one entry for each point, in few files.
+
+    The former files are moved aside; returns where they are."""
+    return write_parquet(read_cache(spark, path).withColumn(ADDED, F.lit(0).cast("long")), path)

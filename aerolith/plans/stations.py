@@ -16,7 +16,7 @@ from aerolith.functions.coords import with_lat_lon
 from aerolith.operators import geo
 from aerolith.operators.joins import ambiguous_station_ids
 from aerolith.schema import STATION_COLUMNS
-from aerolith.sources.sinks import write_dimension_csv, write_parquet
+from aerolith.sources.sinks import write_dimension_csv
 from aerolith.sources.tables import normalize_headers, read_table
 
 EN_FIELDS = {"prefecture": "prefecture_en", "city": "city_en", "street": "street_en",
@@ -72,7 +72,8 @@ def run_enrichment(spark: SparkSession, station_info: DataFrame, cache_paths: li
     ``cache_paths`` lists the caches to trust, oldest first (the original
     cache, then any cache a previous run wrote). A rerun that passes the
     refreshed cache finds every point cached and looks nothing up again.
-    The refreshed cache is written to ``new_cache_path``, never in place.
+    The refreshed cache is written to ``new_cache_path``, never in place, block
+    by block: a run that was stopped goes on there with what is left.
     """
     caches = [spark.read.parquet(p).select("lat", "lon", *geo.ADDRESS_FIELDS) for p in cache_paths]
     cache = caches[0]
@@ -80,9 +81,8 @@ def run_enrichment(spark: SparkSession, station_info: DataFrame, cache_paths: li
         cache = cache.unionByName(extra.join(cache.select("lat", "lon"), ["lat", "lon"],
                                              "left_anti"))
     st = with_coordinates(station_info)
-    refreshed = geo.refresh_cache(cache, located_points(st), gazetteer, max_km)
-    write_parquet(refreshed, new_cache_path)
-    stored = spark.read.parquet(new_cache_path)
+    geo.extend_cache(located_points(st), gazetteer, new_cache_path, cache, max_km)
+    stored = geo.read_cache(spark, new_cache_path)
     rows = write_dimension_csv(enrich(station_info, stored, gazetteer, max_km), stations_csv)
     return {"stations": rows, "cache_entries": stored.count()}
 

@@ -52,6 +52,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/aerolith/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as it takes it."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
 def written_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh scratch folder and return the table read back.
 

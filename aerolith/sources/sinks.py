@@ -2,16 +2,46 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from aerolith.session import file_system
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  cluster_by: list[str] | None = None) -> str | None:
+    """Write ZSTD Parquet, replacing earlier output only once the new one is complete.
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ZSTD Parquet, replacing earlier output."""
-    writer = df.write.mode("overwrite").option("compression", "zstd")
+    The table is written to a fresh folder beside ``path`` and then takes its
+    place, so a failed job leaves the earlier table as it was. That table is moved
+    aside, not deleted: its new path is returned (None if there was none).
+
+    ``cluster_by`` gives each file its own range of these columns, so that readers
+    skip the files that a filter cannot match.
+    """
+    fs, target = file_system(df.sparkSession, path.rstrip("/"))
+    run = uuid.uuid4().hex[:12]
+    # Names with a leading underscore are invisible to readers of the parent folder.
+    fresh, aside = (target.getParent().suffix(f"/_{target.getName()}.{kind}-{run}")
+                    for kind in ("new", "replaced"))
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+    writer = df.write.option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    try:
+        writer.parquet(fresh.toString())
+    except Exception:
+        fs.delete(fresh, True)
+        raise
+    replaced = fs.exists(target)
+    if replaced and not fs.rename(target, aside):
+        raise OSError(f"cannot move {path} aside; the new table is in {fresh.toString()}")
+    if not fs.rename(fresh, target):
+        raise OSError(f"cannot move the new table from {fresh.toString()} to {path}")
+    return aside.toString() if replaced else None
 
 
 def _csv_writer(df: DataFrame):

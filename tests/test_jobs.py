@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from aerolith.operators import geo
 from aerolith.plans import calendar, features, ingest, stations
 from aerolith.schema import EXPORT_COLUMNS, FEATURE_COLUMNS
 from aerolith.sources.sinks import write_export_csv, write_parquet
@@ -189,3 +192,65 @@ def test_latest_upsert_is_idempotent_and_revises(spark, sf0001, tmp_out):
     quality.upsert_latest(spark, rd, table)
     again = quality.read_merged_latest(spark, table).select(*want.columns)
     assert again.count() == want.count() and again.exceptAll(want).count() == 0
+
+
+def test_failed_write_keeps_the_earlier_table(spark, tmp_out):
+    path = f"{tmp_out}/table"
+    assert write_parquet(spark.range(5), path) is None
+    broken = spark.range(100).withColumn("id", F.when(F.col("id") == 99, F.raise_error(F.lit("broken"))).otherwise(
+        F.col("id")))
+    with pytest.raises(Exception, match="broken"):
+        write_parquet(broken, path)
+    assert spark.read.parquet(path).count() == 5 and os.listdir(tmp_out) == ["table"]
+    replaced = write_parquet(spark.read.parquet(path).union(spark.range(3)), path)
+    assert spark.read.parquet(path).count() == 8 and spark.read.parquet(replaced).count() == 5
+
+
+def test_clustered_table_has_files_to_skip(spark, sf001, tmp_out):
+    import pyarrow.parquet as pq
+    readings = read_table(spark, sf001, "readings").filter("obsdate IS NOT NULL").select("stationid", "obsdate", "no2")
+    station, month = readings.groupBy("stationid", F.date_trunc("month", "obsdate").cast("timestamp_ntz").alias("m")) \
+        .count().orderBy(F.desc("count"), "stationid", "m").first()[:2]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        write_parquet(readings, f"{tmp_out}/t", cluster_by=["stationid", "obsdate"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    files = [pq.ParquetFile(f"{tmp_out}/t/{f}").metadata for f in os.listdir(f"{tmp_out}/t") if f.endswith(".parquet")]
+    last = month + dt.timedelta(days=31)
+
+    def may_match(meta):
+        ids, times = (meta.row_group(0).column(i).statistics for i in (0, 1))
+        return ids.min <= station <= ids.max and times.min <= last and times.max >= month
+
+    assert len(files) >= 30 and sum(map(may_match, files)) <= len(files) / 5
+
+
+def test_stopped_lookups_go_on_where_they_were(spark, tmp_out, monkeypatch):
+    points = spark.createDataFrame([(35.0 + i / 10, 139.0) for i in range(20)], "lat double, lon double")
+    places = spark.createDataFrame([(i, 35.0 + i / 10, 139.0, {"state": f"P{i}"}) for i in range(15)],
+                                   "place_id long, lat double, lon double, address map<string,string>")
+    known = spark.createDataFrame([(35.0, 139.0, "old", None, None, None)],
+                                  "lat double, lon double, prefecture string, city string, street string, pincode string")
+    path, lookup, calls = f"{tmp_out}/cache", geo.lookup_points, []
+
+    def stops(part, *args):
+        calls.append(part.count())
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        return lookup(part, *args)
+
+    monkeypatch.setattr(geo, "lookup_points", stops)
+    with pytest.raises(KeyboardInterrupt):
+        geo.extend_cache(points, places, path, known, block_points=4)
+    stored = geo.read_cache(spark, path).count()
+    assert stored == 1 + sum(calls[:2]) > 1
+    assert geo.extend_cache(points, places, path, known, block_points=4) == 20 - stored
+    assert geo.extend_cache(points, places, path, known) == 0
+    want = {round(35.0 + i / 10, 1): f"P{i}" if i < 15 else None for i in range(20)} | {35.0: "old"}
+    want[36.5] = want[36.6] = want[36.7] = want[36.8] = "P14"  # within 50 km of the last place
+    geo.compact_cache(spark, path)
+    got = {round(r.lat, 1): r.prefecture for r in geo.read_cache(spark, path).collect()}
+    assert got == want and spark.read.parquet(path).count() == 20
