@@ -39,9 +39,12 @@ HIDDEN = 16
 
 # Elements whose content is never shown as text.
 _HIDDEN = "script|style|template|noscript|title|textarea|select|svg|iframe|object"
+# Quotes count only after an equals sign; elsewhere they are part of a name or value.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)", re.DOTALL | re.IGNORECASE)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){_ATTRIBUTES}(?<=/)>"
+    rf"|<({_HIDDEN})(?=[\s/>]){_ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z)|<[!?][^>]*(?:>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 # These neither end a block nor say what it is.
 _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img input ins kbd label mark q s "
@@ -319,9 +322,11 @@ def main_text(page: str | Column, labeller: BlockLabeller) -> Column:
 
 def labeller_for(pages: DataFrame, html_col: str = "html", id_col: str = "page_id") -> BlockLabeller:
     """Train on ``SAMPLE_PAGES`` of the given pages; only their ids are sorted."""
-    ids = pages.select(F.col(id_col).alias("sampled")).orderBy(F.xxhash64("sampled"), "sampled").limit(SAMPLE_PAGES)
-    sample = pages.join(F.broadcast(ids), F.col(id_col) == F.col("sampled")).orderBy("sampled")
-    return train_labeller([r[0] for r in sample.select(F.substring(html_col, 1, SAMPLE_CHARACTERS)).collect()])
+    rows = pages.select(F.col(id_col).alias("sampled"), F.substring(html_col, 1, SAMPLE_CHARACTERS).alias("html"))
+    order = [F.xxhash64("sampled"), "sampled"]
+    ids = rows.select("sampled").distinct().orderBy(*order).limit(SAMPLE_PAGES)
+    sample = rows.join(F.broadcast(ids), "sampled").orderBy("sampled", "html").limit(SAMPLE_PAGES)
+    return train_labeller([r.html for r in sample.collect()])
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.session import scratch_path
+from aerolith.session import file_system, scratch_path
 from aerolith.sources.tables import read_table
 
 READ_BYTES = 1 << 18
@@ -42,9 +43,11 @@ class DamagedArchive(ValueError):
 
 
 class Record(NamedTuple):
-    """One record; ``payload`` is empty for a revisit."""
+    """One record; ``payload`` is empty for a revisit. ``page_id`` and ``refers_to``
+    are set for records that this module wrote for a page with an id."""
     record_type: str
-    page_id: int
+    record_id: str
+    page_id: int | None
     url: str
     payload: bytes
     payload_bytes: int
@@ -56,14 +59,14 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def write_record(page_id: int, url: str, payload: bytes, refers_to: int | None) -> bytes:
+def write_record(page_id: int | None, url: str, payload: bytes, refers_to: int | None) -> bytes:
     """One gzip member holding the response, or the revisit, of a page."""
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http if refers_to is not None else http + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{_ID}{page_id}>", "WARC-Date": RECORD_DATE,
+        "WARC-Record-ID": f"<{uuid.uuid4().urn if page_id is None else f'{_ID}{page_id}'}>", "WARC-Date": RECORD_DATE,
         # Characters that could end the header line, or are no ASCII, are escaped.
         "WARC-Target-URI": quote(url, safe="%:/?#[]@!$&'()*+,;=~"),
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
@@ -77,12 +80,14 @@ def write_record(page_id: int, url: str, payload: bytes, refers_to: int | None)
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    lines = head.decode().split("\r\n")[1:]
+    lines = head.decode(errors="replace").split("\r\n")[1:]
     return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines if line)}
 
 
-def _page(record_id: str) -> int:
-    return int(record_id.strip("<>").removeprefix(_ID))
+def _page(record_id: str | None) -> int | None:
+    """The page that a record id of ours stands for; NULL for any other id."""
+    number = (record_id or "").strip("<>").removeprefix(_ID)
+    return int(number) if re.fullmatch(r"-?\d+", number, re.ASCII) else None
 
 
 class _Member:
@@ -119,7 +124,11 @@ class _Member:
 
 
 def read_records(file: BinaryIO) -> Iterator[Record]:
-    """Records of an archive in file order; raises ``DamagedArchive``."""
+    """Records of all types in file order; raises ``DamagedArchive``.
+
+    The payload of an HTTP response or request is its body, that of any other
+    record the whole block. It is checked if the record names its SHA-1 digest.
+    """
     rest = b""
     while rest := rest or file.read(READ_BYTES):
         member = _Member(file, rest)
@@ -137,14 +146,20 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
         except (zlib.error, KeyError, UnicodeDecodeError) as error:
             raise DamagedArchive(str(error)) from error
         rest = member.raw
-        http, _, payload = block.partition(b"\r\n\r\n")
-        digest = fields["warc-payload-digest"].removeprefix("sha1:")
-        size = int(_fields(http)["content-length"])
-        refers_to = fields.get("warc-refers-to")
-        if refers_to is None and (len(payload) != size or payload_digest(payload) != digest):
-            raise DamagedArchive(f"payload of {fields['warc-record-id']} fails its digest")
-        yield Record(fields["warc-type"], _page(fields["warc-record-id"]), fields["warc-target-uri"],
-                     payload, size, digest, None if refers_to is None else _page(refers_to))
+        http, payload = b"", block
+        if fields.get("content-type", "").startswith("application/http"):
+            http, _, payload = block.partition(b"\r\n\r\n")
+        record_id, record_type = fields.get("warc-record-id", ""), fields.get("warc-type", "")
+        scheme, _, digest = fields.get("warc-payload-digest", "").partition(":")
+        size = len(payload)
+        if record_type == "revisit":  # the headers tell the size of what is not repeated
+            length = _fields(http).get("content-length", "")
+            size, payload = int(length) if length.isdecimal() else size, b""
+        elif scheme == "sha1" and payload_digest(payload) != digest:
+            raise DamagedArchive(f"payload of {record_id} fails its digest")
+        yield Record(record_type, record_id.strip("<>"), _page(record_id), fields.get("warc-target-uri", ""),
+                     payload, size, digest if scheme == "sha1" else payload_digest(payload),
+                     _page(fields.get("warc-refers-to")))
 
 
 def with_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
@@ -152,14 +167,19 @@ def with_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
 
     ``refers_to`` is the smallest page id with an equal payload of at least
     ``min_bytes`` bytes, NULL on that page itself. Only pages that share their
-    payload take part in the join; it moves digests and ids.
+    payload take part in the join; it moves digests and ids. Every row gives one
+    record, also rows with a NULL or a repeated id.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    full = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"))
-    keys = full.filter(F.length("payload") >= min_bytes).select("page_id", F.sha1("payload").alias("sha1"))
+    full = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"),
+                        F.sha1(payload).alias("sha1"))
+    keys = full.filter(F.length("payload") >= min_bytes).select("page_id", "sha1")
     first = keys.groupBy("sha1").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
-    again = keys.join(first.filter("n > 1"), "sha1").filter(F.col("page_id") != F.col("refers_to"))
-    return full.join(again.select("page_id", "refers_to"), "page_id", "left")
+    again = keys.join(first.filter("n > 1"), "sha1").filter(
+        ~F.col("page_id").eqNullSafe(F.col("refers_to"))).select(
+        F.col("page_id").alias("id"), F.col("sha1").alias("same"), "refers_to").distinct()
+    return full.join(again, F.col("page_id").eqNullSafe(F.col("id")) & (F.col("sha1") == F.col("same")),
+                     "left").select("page_id", "url", "payload", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -191,7 +211,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return pages.sparkSession.read.parquet(f"{folder}/archives.parquet")
 
 
-_READ = pa.schema([("record_type", pa.string()), ("page_id", pa.int64()), ("url", pa.string()),
+_READ = pa.schema([("record_type", pa.string()), ("record_id", pa.string()), ("page_id", pa.int64()), ("url", pa.string()),
                    ("payload", pa.binary()), ("payload_bytes", pa.int64()),
                    ("payload_digest", pa.string()), ("refers_to", pa.int64())])
 
@@ -220,7 +240,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     spread = archives.select("path").repartition(archives.sparkSession.sparkContext.defaultParallelism * 4,
                                                  "path")
     return spread.mapInArrow(records, (
-        "record_type string, page_id long, url string, payload binary, payload_bytes long, "
+        "record_type string, record_id string, page_id long, url string, payload binary, payload_bytes long, "
         "payload_digest string, refers_to long"))
 
 
@@ -232,7 +252,8 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     has an empty payload.
     """
     folder = scratch_path(spark, "archives")
-    folder = folder if ":" in folder.split("/")[0] else f"file://{folder}"
+    fs, where = file_system(spark, folder)  # as Spark resolves it
+    folder = re.sub("^file:/+", "file:///", fs.makeQualified(where).toString())
     pages = with_revisits(read_table(spark, root, "pages"))
     return read_archives(write_archives(pages, folder), folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

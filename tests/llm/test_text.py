@@ -212,6 +212,44 @@ def test_archives_round_trip(spark, tmp_path):
     assert {r.refers_to for r in warc.with_revisits(df, min_bytes=5).collect()} == {None}
 
 
+def test_every_row_gives_one_record(spark, tmp_path):
+    # Made-up rows: ids that are missing or repeated, with equal and different pages.
+    pages = [(None, "a"), (None, "a"), (None, "b"), (4, "a"), (4, "a"), (4, "c"), (9, "c"), (9, "c")]
+    df = spark.createDataFrame([(i, "u", html) for i, html in pages], "page_id long, url string, html string")
+    folder = f"file://{tmp_path}/archives"
+    got = warc.read_archives(warc.write_archives(warc.with_revisits(df), folder), folder).collect()
+    digest = {warc.payload_digest(html.encode()): html for _, html in pages}
+    assert sorted(((r.page_id, digest[r.payload_digest], r.refers_to) for r in got), key=str) == sorted(
+        [(None, "a", 4), (None, "a", 4), (None, "b", None), (4, "a", None), (4, "a", None), (4, "c", None),
+         (9, "c", 4), (9, "c", 4)], key=str)
+
+
+def test_archives_of_other_writers():
+    def record(head, block):
+        head += f"\r\nContent-Length: {len(block)}\r\n\r\n"
+        return gzip.compress(f"WARC/1.0\r\n{head}".encode() + block + b"\r\n\r\n")
+
+    web = "Content-Type: application/http; msgtype="
+    archive = (record("WARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:1>", b"software: x")
+               + record(f"WARC-Type: request\r\n{web}request", b"GET / HTTP/1.1\r\nHost: a.test\r\n\r\n")
+               + record(f"WARC-Type: response\r\nWARC-Record-ID: <urn:uuid:2>\r\n{web}response",
+                        b"HTTP/1.1 200 OK\r\n\r\n<p>Hi")
+               + record("WARC-Type: metadata\r\nWARC-Refers-To: <urn:uuid:2>", b""))
+    got = [(r.record_type, r.record_id, r.page_id, r.payload) for r in warc.read_records(io.BytesIO(archive))]
+    assert got == [("warcinfo", "urn:uuid:1", None, b"software: x"), ("request", "", None, b""),
+                   ("response", "urn:uuid:2", None, b"<p>Hi"), ("metadata", "", None, b"")]
+
+
+def test_markup_that_hides_no_text():
+    def texts(page):
+        return [b.text for b in extract.blocks(page)]
+
+    assert texts("<title-card>a</title-card><p>b") == ["a", "b"]
+    assert texts("<p>a<svg width='1' /> b</p><svg viewBox='>'><text>no</text></svg><p>c") == ["a b", "c"]
+    assert texts("<p data-x=don't>a</p><p class=\"x>y\" it's>b</p>") == ["a", "b"]
+    assert texts("<p>a<script src=x.js>no</script>b<p title=\"open>c") == ["ab", "c"]
+
+
 def test_damaged_archives_are_detected():
     good = b"".join(warc.write_record(i, "http://a.test", b"text %d" % i, None) for i in range(3))
     assert [r.payload for r in warc.read_records(io.BytesIO(good))] == [b"text 0", b"text 1", b"text 2"]
