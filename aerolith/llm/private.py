@@ -18,10 +18,13 @@ from __future__ import annotations
 import re
 import string
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from hashlib import blake2b
 from itertools import count
+from secrets import token_hex
 from typing import NamedTuple
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +32,10 @@ from pyspark.sql import functions as F
 
 from aerolith.sources.tables import read_table
 
-DEFAULT_KEY = "aerolith surrogates"
+# Session setting that holds the key for surrogates.
+KEY_SETTING = "spark.aerolith.surrogateKey"
 ROUNDS = 8
-DIGITS, LOWER, UPPER = string.digits, string.ascii_lowercase, string.ascii_uppercase
+DIGITS, LOWER, UPPER = ALPHABETS = string.digits, string.ascii_lowercase, string.ascii_uppercase
 
 # Surrogate names by script and gender, and family names by script.
 GIVEN = {
@@ -164,11 +168,14 @@ def _candidates(kind: str, text: str) -> Iterator[tuple[int, int, str]]:
 def find_entities(text: str) -> list[Entity]:
     """Entities of one text in order, without overlaps."""
     found: list[Entity] = []
+    taken: list[tuple[int, int]] = []  # sorted, without overlaps
     for kind in PATTERNS:
         if not _NEEDS[kind].search(text):
             continue
         for start, end, gender in _candidates(kind, text):
-            if all(end <= e.start or start >= e.end for e in found):
+            at = bisect_left(taken, (end,))
+            if not at or taken[at - 1][1] <= start:
+                taken.insert(at, (start, end))
                 found.append(Entity(start, end, kind, text[start:end], gender))
     return sorted(found + _untitled(text, found))
 
@@ -192,20 +199,29 @@ def _keyed(key: bytes, *parts: object) -> int:
     return int.from_bytes(blake2b("\0".join(map(str, parts)).encode(), key=key, digest_size=32).digest())
 
 
-def permute(text: str, key: bytes, tweak: str, alphabets: list[str] = [DIGITS, LOWER, UPPER]) -> str:
+@cache
+def _script(character: str) -> str:
+    """Letters or digits of the same kind from the character's part of its script."""
+    first, kind = ord(character) & ~63, category(character)
+    return "".join(c for c in map(chr, range(first, first + 64)) if category(c) == kind)
+
+
+def permute(text: str, key: bytes, tweak: str, alphabets: Sequence[str] = ALPHABETS) -> str:
     """Keyed one-to-one map of all strings that have the format of ``text``.
 
-    Each character of an alphabet is replaced by one of the same alphabet,
-    every other character stays. A Feistel network over mixed-radix numbers.
+    Each character of an alphabet is replaced by one of the same alphabet, letters
+    and digits of other scripts by such of their own, and every other character
+    stays. A Feistel network over mixed-radix numbers.
     """
-    at = [(i, a) for i, c in enumerate(text) for a in alphabets if c in a]
+    at = [(i, a) for i, c in enumerate(text)
+          if (a := next((a for a in alphabets if c in a), _script(c) if c.isalnum() else None))]
     halves = [at[::2], at[1::2]]
     values, sizes = [0, 0], [1, 1]
     for side in (0, 1):
         for i, a in halves[side]:
             values[side] = values[side] * len(a) + a.index(text[i])
             sizes[side] *= len(a)
-    shape = "".join(str(alphabets.index(a)) for _, a in at)
+    shape = "".join(str(alphabets.index(a)) if a in alphabets else a[0] for _, a in at)
     for step in range(ROUNDS):
         side = step % 2
         values[side] = (values[side] + _keyed(key, tweak, shape, step, values[1 - side])) % sizes[side]
@@ -294,6 +310,12 @@ def _name_surrogates(entities: list[Entity], key: bytes) -> dict[str, str]:
     return chosen
 
 
+def _masked(text: str, key: bytes) -> str:
+    """Letters in place of a secret that has no other surrogate of its own format."""
+    letters = _keyed(key, "masked", text)
+    return "".join(LOWER[letters // 26**(i % 50) % 26] for i in range(max(8, len(text))))
+
+
 def _identity(entity: Entity) -> tuple[str, str]:
     """Two mentions with an equal identity are the same entity."""
     if entity.kind in ("card", "phone", "iban"):
@@ -317,6 +339,8 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
             if free or attempt == 100:  # a short secret may have no free surrogate left
                 break
             attempt += 1
+        if e.kind != "person" and identity == own:
+            new = _masked(e.text, key)  # never the original
         if e.kind == "person":
             new = " ".join(names[word] for word in e.text.split(" "))
         else:
@@ -332,7 +356,16 @@ RESULT = "struct<text string, entities array<struct<kind string, start int, leng
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
 
 
-def surrogates(text: str | Column, key: str = DEFAULT_KEY) -> Column:
+def session_key(spark: SparkSession) -> str:
+    """The key that the session names in ``spark.aerolith.surrogateKey``.
+
+    Without one, each call makes a key that nobody knows: originals cannot be
+    restored from surrogates, nor two runs be linked.
+    """
+    return spark.conf.get(KEY_SETTING, None) or token_hex(32)
+
+
+def surrogates(text: str | Column, key: str) -> Column:
     """``struct<text, entities>``: the text with every entity replaced, and the
     kind and place of each surrogate. A NULL text stays NULL, without entities."""
     secret = blake2b(key.encode()).digest()
@@ -347,13 +380,13 @@ def surrogates(text: str | Column, key: str = DEFAULT_KEY) -> Column:
     return F.arrow_udf(replaced, RESULT)(text)
 
 
-def replace_private_data(docs: DataFrame, text: str = "text", key: str = DEFAULT_KEY) -> DataFrame:
+def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with surrogates in its text column; all other columns stay."""
     return docs.withColumn(text, surrogates(text, key)["text"])
 
 
 def document_surrogates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with surrogates: ``doc_id, text, n_entities, entities``."""
-    docs = read_table(spark, root, "documents").select("doc_id", surrogates("text").alias("new"))
+    docs = read_table(spark, root, "documents").select("doc_id", surrogates("text", session_key(spark)).alias("new"))
     return docs.select("doc_id", "new.text", F.size("new.entities").cast("long").alias("n_entities"),
                        "new.entities")

@@ -7,6 +7,7 @@ import hashlib
 import io
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -116,9 +117,9 @@ def test_permutation_is_one_to_one():
 def test_surrogates_leave_other_text_alone(spark):
     texts = [None, "", "Version 1.2.3.4.5 of 2024-01-02, 12,000 words; see M. 7.", "x" * 300_000, PRIVATE]
     df = spark.createDataFrame([(i, t, "y") for i, t in enumerate(texts)], "doc_id long, text string, new string")
-    got = {r.doc_id: r for r in private.replace_private_data(df).collect()}
+    got = {r.doc_id: r for r in private.replace_private_data(df, "a key").collect()}
     assert [got[i].text for i in range(4)] == texts[:4]
-    assert got[4].text == private.replace_entities(PRIVATE, private.blake2b(private.DEFAULT_KEY.encode()).digest())[0]
+    assert got[4].text == private.replace_entities(PRIVATE, private.blake2b(b"a key").digest())[0]
 
 
 def _counts(text):
@@ -196,6 +197,21 @@ def test_lstm_gradients():
         assert (values[0] - values[1]) / 2e-2 == pytest.approx(float(gradient[at]), rel=0.05, abs=5e-3)
 
 
+def test_surrogates_of_every_script():
+    # Made-up addresses and secrets.
+    for text, gone in [("Mail иван@почта.рф now", ("иван", "почта")), ("password: секретныйпароль", ("секретныйпароль",)),
+                       ("password: 秘密の合言葉です", ("秘密", "合言葉")), ("password: ¡¿¡¿¡¿¡¿¡¿", ("¡¿¡¿",))]:
+        new, spans = private.replace_entities(text, KEY)
+        assert len(spans) == 1 and not any(part in new for part in gone), (text, new)
+
+
+def test_many_addresses_take_little_time():
+    text = " ".join(f"user{i}@mail{i}.test" for i in range(50_000))
+    start = time.perf_counter()
+    new, spans = private.replace_entities(text, KEY)
+    assert len(spans) == 50_000 and time.perf_counter() - start < 60
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(i, f"http://a.test/{i}\r\nX: y ä", html) for i, html in enumerate(
         [None, "", "same", "ß" * 100_000, "same", "\r\n\r\nWARC/1.1", "same"])]
