@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerolith.llm.exact import drop_exact_copies
 from aerolith.llm.packing import pack
-from aerolith.llm.private import replace_private_data
+from aerolith.llm.private import replace_private_data, session_key
 from aerolith.llm.quality import keep_good_documents
 from aerolith.llm.simhash import drop_near_copies
 from aerolith.session import written_table
@@ -37,7 +37,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def private_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with surrogates for personal data, and their new lengths."""
-    return replace_private_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return replace_private_data(docs, session_key(spark)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
