@@ -28,8 +28,8 @@ EARTH_RADIUS_KM = 6371.0
 DEFAULT_MAX_KM = 50.0
 # Distances closer than this are ties, broken by the smaller place id.
 TIE_KM = 1e-9
-# Search radii, as shares of the largest one.
-SEARCH_LEVELS = (1 / 16, 1 / 4, 1.0)
+# Search radii, as shares of the largest one. More levels pay off where places are very dense.
+SEARCH_LEVELS = (1 / 8, 1.0)
 ADDRESS_FIELDS = ["prefecture", "city", "street", "pincode"]
 
 

@@ -189,7 +189,8 @@ def test_nearest_place_matches_brute_force(spark):
     points += [(20.0, 100.0), (89.99, 100.0), (0.1, -179.99), (0.0, 180.2), (95.0, 10.0), (-91.0, 0.0)]
     pdf = spark.createDataFrame(places, "place_id long, lat double, lon double")
     qdf = spark.createDataFrame(points, "lat double, lon double")
-    got = {(r.lat, r.lon): (r.place_id, r.distance_km) for r in geo.nearest_places(qdf, pdf).collect()}
+    got = {(r.lat, r.lon): (r.place_id, r.distance_km) for r in geo.nearest_places(
+        qdf, pdf, levels=(1 / 16, 1 / 4, 1.0)).collect()}
 
     def hav(a, b, c, d):
         p1, p2 = math.radians(a), math.radians(c)
