@@ -240,15 +240,14 @@ def station_daily_means_frame(spark: SparkSession, root: str) -> DataFrame:
 
 _M = ["so2", "no", "no2", "nox", "co", "ox", "nmhc", "ch4", "thc", "spm", "pm25",
       "sp", "wd", "ws", "temp", "hum"]
-_RANK = {"safe": 0, "moderate": 1, "slightly_unhealthy": 2, "unhealthy": 3, "very_unhealthy": 4}
 
 
 def _rank_sql(label: str) -> str:
-    return "CASE " + " ".join(f"WHEN {label} = '{k}' THEN {v}" for k, v in _RANK.items()) + " END"
+    return f"list_position({_features_sql.LEVELS_SQL}, {label})"
 
 
 def _name_sql(rank: str) -> str:
-    return "CASE " + " ".join(f"WHEN {rank} = {v} THEN '{k}'" for k, v in _RANK.items()) + " END"
+    return f"{_features_sql.LEVELS_SQL}[{rank}]"
 
 
 MONTHLY_STATION_MEANS_SQL = f"""
@@ -274,19 +273,15 @@ SELECT stationid, peak_mean, offpeak_mean,
        CASE WHEN offpeak_mean <> 0 THEN peak_mean / offpeak_mean END AS ratio FROM s
 """
 
-_COMPASS_SQL = """CASE WHEN wd IS NULL OR wd < 0 THEN NULL WHEN wd >= 337.5 OR wd < 22.5 THEN 'N'
-       WHEN wd < 67.5 THEN 'NE' WHEN wd < 112.5 THEN 'E' WHEN wd < 157.5 THEN 'SE'
-       WHEN wd < 202.5 THEN 'S' WHEN wd < 247.5 THEN 'SW' WHEN wd < 292.5 THEN 'W' ELSE 'NW' END"""
-
 WIND_ROSE_SQL = f"""
-WITH c AS (SELECT stationid, {_COMPASS_SQL} AS wd_dir, count(*) AS n_rows FROM readings GROUP BY 1, 2)
+WITH c AS (SELECT stationid, {_features_sql.compass_sql('wd')} AS wd_dir, count(*) AS n_rows FROM readings GROUP BY 1, 2)
 SELECT stationid, wd_dir, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY stationid) AS share FROM c
 """
 
 POLLUTION_BY_WIND_SECTOR_SQL = f"""
 SELECT stationid, wd_dir, avg(so2) AS so2_mean, avg(no2) AS no2_mean, avg(spm) AS spm_mean,
        count(*) AS n_rows
-FROM (SELECT *, {_COMPASS_SQL} AS wd_dir FROM readings) WHERE wd_dir IS NOT NULL GROUP BY 1, 2
+FROM (SELECT *, {_features_sql.compass_sql('wd')} AS wd_dir FROM readings) WHERE wd_dir IS NOT NULL GROUP BY 1, 2
 """
 
 EXCEEDANCE_HOURS_YEARLY_SQL = """
@@ -311,18 +306,13 @@ SELECT stationid, CAST(year(date) AS INT) AS year,
 FROM d GROUP BY 1, 2
 """
 
-CO_DAILY_MAX_8H_SQL = """
+CO_DAILY_MAX_8H_SQL = f"""
 WITH r AS (SELECT stationid, obsdate, avg(co) OVER (PARTITION BY stationid ORDER BY obsdate
              RANGE BETWEEN INTERVAL 8 HOURS PRECEDING AND CURRENT ROW) AS c
            FROM readings WHERE obsdate IS NOT NULL),
 d AS (SELECT stationid, CAST(obsdate AS DATE) AS date, max(c) AS max_co_roll8h FROM r GROUP BY 1, 2)
 SELECT stationid, date, max_co_roll8h,
-  CASE WHEN max_co_roll8h IS NULL THEN NULL
-       WHEN round(max_co_roll8h, 9) / CAST(20.0 AS DOUBLE) <= 1 THEN 'safe'
-       WHEN round(max_co_roll8h, 9) / CAST(20.0 AS DOUBLE) <= 2 THEN 'moderate'
-       WHEN round(max_co_roll8h, 9) / CAST(20.0 AS DOUBLE) <= 3 THEN 'slightly_unhealthy'
-       WHEN round(max_co_roll8h, 9) / CAST(20.0 AS DOUBLE) <= 4 THEN 'unhealthy'
-       ELSE 'very_unhealthy' END AS co_label
+  {_features_sql.guideline_sql('round(max_co_roll8h, 9)', 20.0)} AS co_label
 FROM d
 """
 
@@ -356,10 +346,7 @@ WITH d AS (SELECT stationid, obsdate,
              avg(pm25) OVER (PARTITION BY stationid, CAST(obsdate AS DATE)) AS m
            FROM readings WHERE obsdate IS NOT NULL),
 l AS (SELECT stationid, obsdate,
-        CASE WHEN m IS NULL THEN NULL WHEN round(m, 9) / CAST(35.0 AS DOUBLE) <= 1 THEN 0
-             WHEN round(m, 9) / CAST(35.0 AS DOUBLE) <= 2 THEN 1
-             WHEN round(m, 9) / CAST(35.0 AS DOUBLE) <= 3 THEN 2
-             WHEN round(m, 9) / CAST(35.0 AS DOUBLE) <= 4 THEN 3 ELSE 4 END AS r FROM d),
+        {_rank_sql(_features_sql.guideline_sql('round(m, 9)', 35.0))} AS r FROM d),
 t AS (SELECT stationid, obsdate, max(r) AS r FROM l WHERE r IS NOT NULL GROUP BY 1, 2),
 p AS (SELECT stationid, r, lag(r) OVER (PARTITION BY stationid ORDER BY obsdate) AS pr FROM t)
 SELECT stationid, {_name_sql('pr')} AS from_label, {_name_sql('r')} AS to_label, count(*) AS n
