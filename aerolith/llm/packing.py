@@ -8,14 +8,16 @@ rest of its window with the unused documents that the index ranks best for the
 seed. What does not fit of the last one opens the next window, as its seed. So
 windows are full, and the documents in a window are like the one it begins with.
 
-A shard is one task with a bounded number of documents; more documents mean
-more shards. Where more documents are alike than a shard holds, several shards
-share them.
+A shard holds a bounded number of documents and tokens; more documents mean more
+shards. Where more documents are alike than a shard holds, several shards share
+them. A task reads its documents in order and closes a shard when it is full, so
+its memory is bounded however the documents are dealt.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import islice
@@ -38,6 +40,7 @@ SEQUENCE_TOKENS = 1024
 END_ID = 0
 ID_TYPE = np.dtype("<u4")
 SHARD_DOCUMENTS = 4096
+SHARD_TOKENS = 1 << 22
 # Tokens in more than this share of a shard's documents are scored as a matrix.
 COMMON_SHARE = 1 / 32
 # The usual BM25 settings.
@@ -45,19 +48,36 @@ K1, B = 1.2, 0.75
 # Splits are learned on this many documents a shard, in so many dimensions.
 # Shards are planned smaller than allowed, since a sample meets sizes roughly.
 SAMPLE_DOCUMENTS, DIMENSIONS, PLANNED_SHARE = 64, 64, 0.75
+# The tree of splits has at most so many ends, which bounds the sample that the
+# driver learns it from (64 MB). In larger tables several shards share an end.
+MAX_GROUPS = 4096
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids array<int>, ids_crc32 long, "
                 "doc_tokens long, sequence_id long, offset long")
 
 
+# White space as the split pattern knows it, and the places before the last of
+# several such characters, where a pre-token always ends if a word follows.
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WHITE_RUN = re.compile(f"[{_WHITE}]{{2}}")
+_BEFORE_LAST = re.compile(f"(?<=[{_WHITE}])(?=[{_WHITE}][^{_WHITE}])")
+
+
 class Tokenizer:
-    """Token ids of texts, each with the end id."""
+    """Token ids of texts, each with the end id.
+
+    The split pattern looks ahead only to leave the last white space of a run to
+    the word after it. Texts are cut there first, so a pattern without
+    look-ahead, which is matched faster, gives the same pre-tokens.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                          special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN.replace(r"|\s+(?!\S)", ""),
+                                          mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str) -> np.ndarray:
-        return np.append(self.encoding.encode_to_numpy(text, disallowed_special=()), np.uint32(END_ID))
+        parts = _BEFORE_LAST.split(text) if _WHITE_RUN.search(text) else [text]
+        ids = [self.encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
+        return np.concatenate([*ids, [END_ID]]).astype(ID_TYPE)
 
 
 class Frequencies(NamedTuple):
@@ -219,21 +239,30 @@ def cut_sequences(lengths: list[int], size: int) -> Iterator[tuple[int, int, int
                 sequence, offset, room = sequence + 1, 0, min(size, 1 << left.bit_length() - 1)
 
 
-def _pack_shard(shard: int, doc_ids: list[int], documents: list[np.ndarray], table: Frequencies,
-                size: int) -> Iterator[dict]:
-    order = list(packing_order(documents, table, size))
-    for at, start, length, sequence, offset in cut_sequences([len(documents[d]) for d in order], size):
-        ids = documents[order[at]][start:start + length]
-        yield {"doc_id": doc_ids[order[at]], "start": start, "length": length, "ids": ids.astype(np.int32),
-               "ids_crc32": zlib.crc32(ids.astype("<u4").tobytes()), "doc_tokens": len(documents[order[at]]),
-               "sequence_id": shard << 32 | sequence, "offset": offset}
-
-
 _PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                      ("ids", pa.list_(pa.int32())), ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()),
                      ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
+def _pack_shard(doc_ids: list[int], documents: list[np.ndarray], table: Frequencies, size: int,
+                first_sequence: int) -> Iterator[pa.RecordBatch]:
+    """Pieces of a shard's documents, in sequences numbered from ``first_sequence``."""
+    order = list(packing_order(documents, table, size))
+    pieces = cut_sequences([len(documents[d]) for d in order], size)
+    while chunk := list(islice(pieces, 4096)):
+        at, start, length, sequence, offset = map(list, zip(*chunk))
+        of = [order[i] for i in at]
+        ids = [documents[d][a:a + n] for d, a, n in zip(of, start, length)]
+        listed = pa.ListArray.from_arrays(np.cumsum([0, *length], dtype=np.int32),
+                                          np.concatenate(ids).view(np.int32))
+        yield pa.RecordBatch.from_arrays([
+            pa.array([doc_ids[d] for d in of], pa.int64()), pa.array(start, pa.int64()),
+            pa.array(length, pa.int64()), listed, pa.array(map(zlib.crc32, ids), pa.int64()),
+            pa.array([len(documents[d]) for d in of], pa.int64()),
+            pa.array(np.array(sequence, np.int64) + first_sequence), pa.array(offset, pa.int64())],
+            schema=_PIECES)
+
+
 def share_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Ranks of the vocabulary to pack with, by default from ``TOKENIZER_DIR``."""
     return spark.sparkContext.broadcast(
@@ -241,16 +270,28 @@ def share_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 def _coded(docs: DataFrame, text: str, id_col: str, ranks: Broadcast) -> DataFrame:
-    """``doc_id, ids``: the token ids of every document as packed integers."""
+    """``doc_id, ids, counted``: the token ids of every document as packed
+    integers. Each task adds a row without ids, whose ``counted`` holds the number
+    of its documents, of their tokens, and of documents with each token id."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenize = Tokenizer(ranks.value)
+        spread, count, tokens = np.zeros(max(ranks.value.values(), default=0) + 1, np.int64), 0, 0
+        names = ["doc_id", "ids", "counted"]
         for batch in batches:
-            ids = [tokenize(value.as_py() or "").astype(ID_TYPE).tobytes() for value in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            ids = [tokenize(value.as_py() or "") for value in batch.column(1)]
+            for document in ids:
+                spread[np.unique(document)] += 1
+            count, tokens = count + len(ids), tokens + sum(map(len, ids))
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array([d.tobytes() for d in ids], pa.binary()),
+                pa.nulls(len(ids), pa.binary())], names)
+        counted = np.array([count, tokens, *spread], "<i8").tobytes()
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
+                                          pa.array([counted], pa.binary())], names)
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        coded, "doc_id long, ids binary")
+        coded, "doc_id long, ids binary, counted binary")
 
 
 def _documents(column: pa.Array) -> Iterator[np.ndarray]:
@@ -260,26 +301,34 @@ def _documents(column: pa.Array) -> Iterator[np.ndarray]:
 def table_frequencies(coded: DataFrame) -> Frequencies:
     """Frequencies over all documents; the vocabulary bounds what is collected."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = count_frequencies(ids for batch in batches for ids in _documents(batch.column(0)))
-        terms = np.flatnonzero(part.spread)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(terms, [-2, -1])), pa.array(
-            np.append(part.spread[terms], [part.documents, part.tokens]))], ["term", "n"])
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                total = np.frombuffer(value.as_py(), "<i8") + (total if len(total) else 0)
+        places = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total[places])], ["place", "n"])
 
-    rows = coded.select("ids").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n")).collect()
-    totals = dict(map(tuple, rows))
-    documents, tokens = totals.pop(-2, 0), totals.pop(-1, 0)
-    spread = np.zeros(max(totals, default=-1) + 1, np.int64)
-    spread[list(totals)] = list(totals.values())
-    return Frequencies(documents, tokens, spread)
+    parts = coded.where(F.col("counted").isNotNull()).select("counted")
+    rows = parts.mapInArrow(summed, "place long, n long").groupBy("place").agg(F.sum("n")).collect()
+    totals = np.zeros(max((place for place, _ in rows), default=1) + 1, np.int64)
+    for place, n in rows:
+        totals[place] = n
+    return Frequencies(int(totals[0]), int(totals[1]), totals[2:])
 
 
 def _dealt(coded: DataFrame, table: Broadcast, shard_documents: int) -> tuple[DataFrame, int]:
-    """``coded`` with a ``shard`` for each document, and the number of shards."""
-    count = table.value.documents
-    groups = -(-count // max(1, int(shard_documents * PLANNED_SHARE))) if count > shard_documents else 1
-    if groups == 1:
-        return coded.withColumn("shard", F.lit(0)), 1
+    """``coded`` with a ``shard`` for each document, and the number of shards.
+
+    The sample that splits are learned from also tells how many shards each
+    end of the tree needs, so the documents themselves are read once.
+    """
+    count, tokens = table.value[:2]
+    full = max(count / shard_documents, tokens / SHARD_TOKENS)
+    documents = coded.where(F.col("ids").isNotNull()).select("doc_id", "ids")
+    if full <= 1:
+        return documents.withColumn("shard", F.lit(0)), 1
+    groups = min(MAX_GROUPS, int(np.ceil(full / PLANNED_SHARE)))
 
     @F.arrow_udf("array<float>")
     def points(column: pa.Array) -> pa.Array:
@@ -287,25 +336,35 @@ def _dealt(coded: DataFrame, table: Broadcast, shard_documents: int) -> tuple[Da
         return pa.array([embed(ids) for ids in _documents(column)], pa.list_(pa.float32()))
 
     share = min(1.0, groups * SAMPLE_DOCUMENTS / count)
-    drawn = coded.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    sample = drawn.select("doc_id", points("ids").alias("point")).toArrow().sort_by("doc_id")["point"]
-    tree = coded.sparkSession.sparkContext.broadcast(
-        learn_splits(np.array(sample.to_pylist(), np.float32).reshape(-1, DIMENSIONS), groups))
-
-    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        embed, splits = Embedding(table.value), tree.value
+    drawn = documents.where(F.pmod(F.xxhash64("doc_id", "ids"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    sample = drawn.select("doc_id", (F.octet_length("ids") / ID_TYPE.itemsize).alias("size"),
+                          points("ids").alias("point")).toArrow().sort_by([("doc_id", "ascending"),
+                                                                          ("size", "ascending")])
+    drawn_points = np.array(sample["point"].to_pylist(), np.float32).reshape(-1, DIMENSIONS)
+    splits = learn_splits(drawn_points, groups)
+    ends = np.array([group_of(point, splits) for point in drawn_points], np.int64)
+    held = np.maximum(np.bincount(ends, minlength=groups) / shard_documents,
+                      np.bincount(ends, sample["size"].to_numpy(), groups) / SHARD_TOKENS)
+    # Ends of too many like documents take several shards.
+    parts = np.maximum(1, np.ceil(held * count / max(1, len(ends)))).astype(int)
+    first = np.cumsum([0, *parts])
+    tree = coded.sparkSession.sparkContext.broadcast((splits, first.tolist()))
+
+    def sharded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        embed, (splits, first) = Embedding(table.value), tree.value
         for batch in batches:
-            group = pa.array([group_of(embed(ids), splits) for ids in _documents(batch.column(1))], pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns, group], ["doc_id", "ids", "group"])
+            shards = []
+            for ids in _documents(batch.column(1)):
+                group = group_of(embed(ids), splits)
+                parts = first[group + 1] - first[group]
+                shards.append(first[group])
+                if parts > 1:
+                    shards[-1] += batch.column(2)[len(shards) - 1].as_py() % parts
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(shards, pa.int32())],
+                                             ["doc_id", "ids", "shard"])
 
-    found = coded.select("doc_id", "ids").mapInArrow(grouped, "doc_id long, ids binary, group int")
-    sizes = dict(map(tuple, found.groupBy("group").count().collect()))
-    # Groups of too many like documents take several shards.
-    parts = [-(-sizes.get(group, 0) // shard_documents) for group in range(groups)]
-    first = np.cumsum([0, *parts]).tolist()
-    at = F.col("group") + 1
-    shard = F.element_at(F.lit(first[:-1]), at) + F.pmod(F.xxhash64("doc_id"), F.element_at(F.lit(parts), at))
-    return found.select("doc_id", "ids", shard.cast("int").alias("shard")), first[-1]
+    salted = documents.withColumn("salt", F.xxhash64("doc_id", F.octet_length("ids")))
+    return salted.mapInArrow(sharded, "doc_id long, ids binary, shard int"), int(first[-1])
 
 
 def pack(docs: DataFrame, text: str = "text", id_col: str = "doc_id", ranks: Broadcast | None = None,
@@ -327,26 +386,31 @@ def pack(docs: DataFrame, text: str = "text", id_col: str = "doc_id", ranks: Bro
     dealt, shards = _dealt(coded, table, shard_documents)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def done(shard: int, doc_ids: list, documents: list) -> Iterator[pa.RecordBatch]:
-            pieces = _pack_shard(shard, doc_ids, documents, table.value, size)
-            while chunk := list(islice(pieces, 1024)):
-                yield pa.RecordBatch.from_pylist(chunk, _PIECES)
+        current, sequence, doc_ids, documents, tokens = None, 0, [], [], 0
+
+        def close() -> Iterator[pa.RecordBatch]:
+            nonlocal sequence, doc_ids, documents, tokens
+            if documents:
+                for pieces in _pack_shard(doc_ids, documents, table.value, size, sequence):
+                    last = pieces.column(6)[-1].as_py()
+                    yield pieces
+                sequence, doc_ids, documents, tokens = last + 1, [], [], 0
 
-        current, doc_ids, documents = None, [], []
         for batch in batches:
             for shard, doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
                                           _documents(batch.column(2))):
-                if shard != current and documents:
-                    yield from done(current, doc_ids, documents)
-                    doc_ids, documents = [], []
-                current = shard
+                if shard != current:
+                    yield from close()
+                    current, sequence = shard, shard << 32
+                elif len(documents) == shard_documents or tokens + len(ids) > SHARD_TOKENS:
+                    yield from close()
                 doc_ids.append(doc_id)
                 documents.append(ids)
-        if documents:
-            yield from done(current, doc_ids, documents)
+                tokens += len(ids)
+        yield from close()
 
     return dealt.select("shard", "doc_id", "ids").repartitionById(shards, "shard").sortWithinPartitions(
-        "shard", "doc_id").mapInArrow(packed, PIECE_SCHEMA)
+        "shard", "doc_id", "ids").mapInArrow(packed, PIECE_SCHEMA)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -11,12 +11,16 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from aerolith.llm import bpe, packing
 
 VOCABULARY = bpe.Vocabulary(bpe.read_ranks(
     os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)))
 LIBRARY = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=VOCABULARY.ranks, special_tokens={})
+# The packer reads ranks; the same vocabulary is published as a tokenizer file too.
+TOKENIZER = packing.Tokenizer(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY_FILE)))
+PUBLISHED = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @settings(max_examples=300, deadline=None)
@@ -94,6 +98,25 @@ def test_pack(spark):
     assert packing.pack(df.limit(0)).count() == 0
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.sampled_from("ab1.' \n\t\u00a0\u3000\x1c\x85é漢"), max_size=40))
+def test_packed_ids_equal_the_published_tokenizer(text):
+    assert TOKENIZER(text).tolist() == PUBLISHED.encode(text, add_special_tokens=False).ids + [0]
+
+
+def test_full_shards_are_closed_early(spark, monkeypatch):
+    texts = ["same words here"] * 200 + [f"other text {i}" for i in range(50)] + ["long " * 700]
+    df = spark.createDataFrame([(i % 240, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 500)
+    rows = packing.pack(df, shard_documents=20, size=64).collect()
+    assert sum(r.length for r in rows) == sum(len(TOKENIZER(t)) for t in texts)
+    filled = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled.get(r.sequence_id, 0)
+        filled[r.sequence_id] = r.offset + r.length
+    assert all(n <= 64 and n & n - 1 == 0 for n in filled.values())
+
+
 def test_all_tokens_of_a_seed_count():
     rng = np.random.default_rng(3)
     docs = [rng.integers(0, 400, rng.integers(5, 300)).astype(np.uint32) for _ in range(90)]
