@@ -1,12 +1,15 @@
 """Exact de-duplication by a tree of merged digest runs.
 
-Rows are dealt to runs. Inside each run the rows of one text collapse to one
-entry: its digest, the identifier to keep and the number of copies. Then runs
-merge, several at a time, round after round, until one is left; each merge
-keeps one verified entry per digest. However often a text occurs, a merge
-sees it at most once per run.
-
-Only DataFrame functions are used, so everything runs inside the JVM.
+Rows are dealt to runs, one for each partition. Inside a run the rows of one text
+collapse to one entry: its digest, the identifier to keep and the number of
+copies. Then partitions exchange parts of their runs in rounds: each round fixes
+a few more bits of the partition number to those of the digest, so a partition
+hears from a few partners only, merges what they send, and keeps one verified
+entry per digest. After the last round every partition holds one range of
+digests. However often a text occurs, a merge sees it once per partner.
+
+Only DataFrame functions are used, so everything runs inside the JVM. A shuffle
+does not keep rows in order, so each partition sorts what it received.
 """
 
 from __future__ import annotations
@@ -19,9 +22,8 @@ from pyspark.sql import functions as F
 from aerolith.session import written_table
 from aerolith.sources.tables import read_table
 
-# Runs at the start, and how many of them one round merges into one.
-RUNS = 64
-FAN_IN = 8
+# Bits of the partition number that one round fixes: 2**3 partners exchange and merge.
+ROUND_BITS = 3
 
 
 def ascii_lower(text: Column) -> Column:
@@ -38,28 +40,33 @@ def digests(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> Data
                          F.xxhash64("t", F.octet_length("t")).alias("check"))
 
 
-def merge_runs(table: DataFrame, runs: int = RUNS, fan_in: int = FAN_IN) -> DataFrame:
+def merge_runs(table: DataFrame, runs: int | None = None, round_bits: int = ROUND_BITS) -> DataFrame:
     """``digest, check, keep_id, group_size`` for each distinct text of a digest table.
 
     ``keep_id`` is the largest id among the copies; rows with a NULL id are
-    counted, but kept only if no copy has an id.
+    counted, but kept only if no copy has an id. The number of runs is a power
+    of two, by default the first that is not below the shuffle partitions.
     """
-    entry = F.struct("id").alias("keep")
-    merged = table.select(F.pmod(F.xxhash64("id"), F.lit(runs)).alias("run"), "digest", "check",
-                          entry, F.lit(1).cast("long").alias("n"))
-    while True:
-        # A struct is merged in sorted order: sorted runs meet, equal digests fuse.
-        merged = merged.groupBy("run", "digest", "check").agg(
+    runs = runs or int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = (runs - 1).bit_length()
+    # The digest range that an entry belongs to, from the first 32 bits.
+    home = F.shiftright(F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long"), 32 - bits)
+    merged = table.select(F.pmod(F.xxhash64("id"), F.lit(1 << bits)).cast("int").alias("run"),
+                          home.cast("int").alias("home"), "digest", "check",
+                          F.struct("id").alias("keep"), F.lit(1).cast("long").alias("n"))
+    for low in range(-round_bits, bits, round_bits):
+        if low >= 0:
+            fixed = ((1 << round_bits) - 1 << low) & (1 << bits) - 1
+            merged = merged.withColumn("run", F.col("run").bitwiseAND(~fixed).bitwiseOR(
+                F.col("home").bitwiseAND(fixed)))
+        # Grouping by run needs no further shuffle: a run is a partition.
+        merged = merged.repartitionById(1 << bits, "run").groupBy("run", "home", "digest", "check").agg(
             F.max("keep").alias("keep"), F.sum("n").alias("n"))
-        if runs == 1:
-            return merged.select("digest", "check", F.col("keep.id").alias("keep_id"),
-                                 F.col("n").alias("group_size"))
-        runs = -(-runs // fan_in)
-        merged = merged.withColumn("run", F.floor(F.col("run") / fan_in))
+    return merged.select("digest", "check", F.col("keep.id").alias("keep_id"), F.col("n").alias("group_size"))
 
 
 def exact_groups(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
-                 runs: int = RUNS, fan_in: int = FAN_IN) -> DataFrame:
+                 runs: int | None = None) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Texts are equal when they are identical after lower-casing A-Z; a NULL
@@ -67,7 +74,7 @@ def exact_groups(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     kept. The texts are read once; what follows moves digests only.
     """
     table = written_table(digests(docs, text, id_col), "digests")
-    groups = merge_runs(table, runs, fan_in)
+    groups = merge_runs(table, runs)
     return table.join(groups, ["digest", "check"]).select(
         F.col("id").alias("doc_id"), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),

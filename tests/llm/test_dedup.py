@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from aerolith.llm import exact, simhash
 
@@ -26,10 +27,11 @@ ODD = [None, "", "Same text", "same TEXT", "sÄme text", "säme text", " same te
        "X" * 200_000, "same text", None, "Ä", "ä"]
 
 
-def test_exact_groups(spark):
+@pytest.mark.parametrize("runs", [None, 1, 2, 50])
+def test_exact_groups(spark, runs):
     rng = random.Random(5)
     texts = ODD + [f"copy {rng.randrange(40)}" for _ in range(400)] + ["hot"] * 300
-    got = {r.doc_id: r for r in exact.exact_groups(_docs(spark, texts)).collect()}
+    got = {r.doc_id: r for r in exact.exact_groups(_docs(spark, texts), runs=runs).collect()}
     groups = {}
     for i, t in enumerate(texts):
         groups.setdefault(_ascii_lower(t), []).append(i)
@@ -53,6 +55,17 @@ def test_exact_runs_no_python(spark):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_runs_meet_by_exchange_between_partners_only(spark):
+    merged = exact.merge_runs(exact.digests(_docs(spark, [f"text {i % 900}" for i in range(1000)])), runs=64)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    # Dealing and two rounds of eight partners; no shuffle by digest.
+    assert plan.count("Exchange") == 3 and "hashpartitioning" not in plan
+    ranges = merged.groupBy(F.spark_partition_id().alias("p")).agg(
+        F.min("digest").alias("low"), F.max("digest").alias("high")).orderBy("p").collect()
+    assert len(ranges) == 64
+    assert all(a.high < b.low for a, b in zip(ranges, ranges[1:]))
+
+
 def _fingerprint(text, n=4):
     words = _ascii_lower(text).replace("\t", " ").replace("\n", " ").split(" ")
     words = [w for w in words if w]
