@@ -35,6 +35,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # Stretches of text and pre-tokens whose ids a worker remembers (some 200 bytes each).
 CACHE_ENTRIES = 350_000
+# Long ones count by their length too: characters of text that are remembered at most.
+CACHE_CHARACTERS = 20_000_000
 
 
 class PerfectHash:
@@ -99,6 +101,7 @@ class Vocabulary:
         self.split = regex.compile(self.pattern).findall
         # 32-bit ids by stretch of text and by pre-token, which is a stretch of its own.
         self.cache: dict[str, bytes] = {}
+        self.cached_characters = 0
         self.packed = [i.tobytes() for i in self.ids]
         self.bytes_of = np.empty(int(self.ids.max()) + 1, object)
         self.bytes_of[:] = b""
@@ -138,6 +141,7 @@ class Vocabulary:
 
     def _learn(self, stretches: set[str]) -> None:
         """Resolve new stretches of text and remember their ids."""
+        self.cached_characters += sum(map(len, stretches))
         cut = [(s, self.split(s)) for s in stretches]
         known = self.cache
         pieces = list({p for _, ps in cut for p in ps}.difference(known))
@@ -155,8 +159,9 @@ class Vocabulary:
         # Other patterns may have pre-tokens that go on after a space.
         parts = stretches if self.pattern == SPLIT_PATTERN else lambda text: [text]
         cut = [parts(t) if t else [] for t in texts]
-        if len(self.cache) > CACHE_ENTRIES:
+        if len(self.cache) > CACHE_ENTRIES or self.cached_characters > CACHE_CHARACTERS:
             self.cache.clear()
+            self.cached_characters = 0
         if new := set(chain.from_iterable(cut)).difference(self.cache):
             self._learn(new)
         get = self.cache.__getitem__

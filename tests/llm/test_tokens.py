@@ -39,6 +39,14 @@ def test_tokens_of_several_spaces_and_other_patterns(pattern, text):
     assert bpe.Vocabulary(ranks, pattern).encode([text])[0].tolist() == library.encode_ordinary(text)
 
 
+def test_remembered_text_is_bounded_by_its_length(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHE_CHARACTERS", 5000)
+    for i in range(40):
+        text = f"{i}  \t  " + "word " * 200
+        assert VOCABULARY.encode([text])[0].tolist() == LIBRARY.encode_ordinary(text)
+        assert sum(map(len, VOCABULARY.cache)) <= 5000 + 2 * len(text)
+
+
 def test_perfect_hash_is_minimal():
     keys = VOCABULARY.tokens
     assert VOCABULARY.hash.index(keys).tolist() == list(range(len(keys)))
