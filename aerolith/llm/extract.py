@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
@@ -27,10 +28,10 @@ from pyspark.sql import functions as F
 
 from aerolith.sources.tables import read_table
 
-# Pages that training takes blocks from (so many characters of each), and pages
-# that it makes of them.
+# Pages that training takes blocks from, how many different blocks it takes at
+# most, and pages that it makes of them.
 SAMPLE_PAGES = 200
-SAMPLE_CHARACTERS = 20_000
+SAMPLE_BLOCKS = 20_000
 TRAINING_PAGES = 1200
 EPOCHS = 6
 PATH_SLOTS, WORD_SLOTS, NUMBERS = 256, 64, 3
@@ -294,9 +295,9 @@ def made_page(texts: list[str], rng: random.Random) -> tuple[list[Block], np.nda
     return [block._replace(text=block.text.replace(mark, "") or " ") for block in found], article
 
 
-def train_labeller(sample: list[str | None], pages: int = TRAINING_PAGES, seed: int = 7) -> BlockLabeller:
-    """A labeller trained on layouts filled with the blocks of ``sample`` pages."""
-    texts = [b.text for page in sample for b in blocks(page)] or ["text"]
+def train_labeller(texts: list[str], pages: int = TRAINING_PAGES, seed: int = 7) -> BlockLabeller:
+    """A labeller trained on layouts filled with ``texts``, the blocks of real pages."""
+    texts = texts or ["text"]
     rng = random.Random(seed)
     made = [made_page(texts, rng) for _ in range(pages)]
     labeller = BlockLabeller(seed)
@@ -320,13 +321,22 @@ def main_text(page: str | Column, labeller: BlockLabeller) -> Column:
     return F.arrow_udf(extracted, "string")(page)
 
 
+def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for page in batch.column(0).to_pylist():
+            yield pa.RecordBatch.from_pydict({"text": pa.array([b.text for b in blocks(page)], pa.string())})
+
+
 def labeller_for(pages: DataFrame, html_col: str = "html", id_col: str = "page_id") -> BlockLabeller:
-    """Train on ``SAMPLE_PAGES`` of the given pages; only their ids are sorted."""
-    rows = pages.select(F.col(id_col).alias("sampled"), F.substring(html_col, 1, SAMPLE_CHARACTERS).alias("html"))
-    order = [F.xxhash64("sampled"), "sampled"]
-    ids = rows.select("sampled").distinct().orderBy(*order).limit(SAMPLE_PAGES)
-    sample = rows.join(F.broadcast(ids), "sampled").orderBy("sampled", "html").limit(SAMPLE_PAGES)
-    return train_labeller([r.html for r in sample.collect()])
+    """Train on whole blocks of ``SAMPLE_PAGES`` of the given pages.
+
+    The pages are cut into blocks on the executors; the driver gets at most
+    ``SAMPLE_BLOCKS`` different ones.
+    """
+    rows = pages.select(F.col(id_col).alias("sampled"), F.col(html_col).alias("html"))
+    ids = rows.select("sampled").distinct().orderBy(F.xxhash64("sampled"), "sampled").limit(SAMPLE_PAGES)
+    texts = rows.join(F.broadcast(ids), "sampled").select("html").mapInArrow(_block_texts, "text string").distinct()
+    return train_labeller([r.text for r in texts.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_BLOCKS).collect()])
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

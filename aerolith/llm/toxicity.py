@@ -28,11 +28,10 @@ from pyspark.sql import functions as F
 from aerolith.session import written_table
 from aerolith.sources.tables import read_table
 
-# Training reads at most so many labelled documents of either kind, and so
-# many distinct words that are no insults.
+# Training reads at most so many labelled documents of either kind, and a sample
+# of so many distinct words that are no insults. It uses every insult it finds.
 TRAINING_DOCUMENTS = 5000
 TRAINING_WORDS = 20_000
-MAX_INSULTS = 600
 # Words that begin with the same letters, at least so many, can be forms of one word.
 STEM_LETTERS = 4
 LANDMARKS = 80
@@ -139,13 +138,15 @@ def self_kernel(words: list[str]) -> np.ndarray:
 
 def _spread(words: list[str], count: int) -> list[str]:
     """Up to ``count`` words that differ most from one another, the first included."""
-    kernel = SubsequenceKernel(words)(words).astype(np.float64)
-    scale = np.sqrt(np.maximum(np.diag(kernel), 1e-12))
-    likeness = kernel / scale / scale[:, None]
-    chosen, nearest = [0], likeness[0].copy()
+    scale = np.sqrt(np.maximum(self_kernel(words), 1e-12))
+
+    def likeness(i: int) -> np.ndarray:
+        return SubsequenceKernel([words[i]])(words)[:, 0] / scale / scale[i]
+
+    chosen, nearest = [0], likeness(0)
     while len(chosen) < min(count, len(words)) and nearest.min() < 0.95:
         chosen.append(int(nearest.argmin()))
-        nearest = np.maximum(nearest, likeness[chosen[-1]])
+        nearest = np.maximum(nearest, likeness(chosen[-1]))
     return [words[i] for i in chosen]
 
 
@@ -264,7 +265,7 @@ def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for toxic, text in zip(*(c.to_pylist() for c in batch.columns)):
             words = words_of(text)
-            pairs = {(w, b) for w, b in zip(words, ["", *words]) if 3 <= len(w) <= WINDOW - 2}
+            pairs = {(w, b) for w, b in zip(words, ["", *words]) if len(w) >= 3}
             yield pa.RecordBatch.from_pydict({
                 "word": pa.array([w for w, _ in pairs], pa.string()),
                 "before": pa.array([b for _, b in pairs], pa.string()),
@@ -272,8 +273,8 @@ def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stems(word: str) -> Column:
-    """Beginnings of a word, itself included."""
-    size = F.length(word)
+    """Beginnings of a word, itself included unless it is longer than a window."""
+    size = F.least(F.length(word), F.lit(WINDOW))
     return F.transform(F.sequence(F.least(F.lit(STEM_LETTERS), size), size),
                        lambda n: F.substring(F.col(word), F.lit(1), n))
 
@@ -301,8 +302,7 @@ def _training_words(texts: DataFrame) -> tuple[list[str], list[str]]:
     marked = formed.groupBy("stem").agg(F.sum("t").alias("st"), F.sum("c").alias("sc")).filter(
         (F.col("st") > F.col("sc")) & (share > usual) & (surprise >= float(np.log(500.0 * total.n))))
     insults = formed.filter((F.col("t") >= 2) & (F.col("c") <= 0.05 * F.col("t"))).join(
-        marked, "stem", "left_semi").select("word", "t").distinct().orderBy(
-        F.desc("t"), "word").limit(MAX_INSULTS)
+        marked, "stem", "left_semi").select("word", "t").distinct().orderBy(F.desc("t"), "word")
     others = counts.filter(F.col("c") > F.col("t")).orderBy(F.xxhash64("word")).limit(TRAINING_WORDS)
     return [r.word for r in insults.collect()], [r.word for r in others.collect()]
 

@@ -157,7 +157,7 @@ def test_jensen_shannon_distance(spark):
 
 @pytest.fixture(scope="module")
 def labeller():
-    return extract.train_labeller(["<p>" + " ".join(["Some words of text"] * n) + ".</p>" for n in range(1, 30)])
+    return extract.train_labeller([" ".join(["Some words of text"] * n) + "." for n in range(1, 30)])
 
 
 def test_pages_unlike_the_training_pages(labeller):
@@ -181,6 +181,15 @@ def test_main_text(spark, labeller):
     assert got == ["", "", "Title\nFirst words.\nNext."]
 
 
+def test_training_reads_whole_pages(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(extract, "train_labeller", taken.extend)
+    long = "word " * 20_000
+    rows = [(1, f"<p>{long}</p><p>last block</p>", 0), (1, "<p>same id</p>", 0), (None, "<p>no id</p>", 0), (2, None, 0)]
+    extract.labeller_for(spark.createDataFrame(rows, "page_id long, html string, sampled int"))
+    assert sorted(taken) == ["last block", "same id", long.strip()]
+
+
 def test_lstm_gradients():
     rng = np.random.default_rng(3)
     net, x = extract.Lstm(rng), rng.standard_normal((4, 2, extract.INPUTS)).astype(np.float32)
@@ -331,3 +340,17 @@ def test_forms_of_an_insult_count_together(spark):
     labels = spark.createDataFrame([(i, y) for i, y, _ in rows if i < 350], "doc_id long, toxic int")
     got = docs.select("doc_id", toxicity.toxicity_score(docs, labels).alias("score")).collect()
     assert all((r.score >= toxicity.THRESHOLD) == bool(rows[r.doc_id][1]) for r in got if r.doc_id >= 350)
+
+
+def test_long_insults_are_learned(spark):
+    rng = random.Random(9)
+    plain = ["".join(rng.choices(["ka", "lo", "mi", "ten", "sur", "pe", "ri", "dan"], k=rng.randint(1, 9))) for _ in range(400)]
+    insults = ["grumblatzwackelfotz", "vorkenbrummschnickel"]  # invented
+
+    def text(toxic):
+        return " ".join(rng.choices(plain, k=50) + rng.choices(insults, k=2 * toxic) + ["x" * 3000] * (rng.random() < 0.1))
+    rows = [(i, int(i % 5 == 0), text(i % 5 == 0)) for i in range(400)]
+    docs = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, y, _ in rows if i < 280], "doc_id long, toxic int")
+    got = docs.select("doc_id", toxicity.toxicity_score(docs, labels).alias("score")).collect()
+    assert all((r.score >= toxicity.THRESHOLD) == bool(rows[r.doc_id][1]) for r in got if r.doc_id >= 280)
