@@ -1,23 +1,29 @@
 """Reports that reach beyond one station or one year.
 
 Trends free of seasons, PM2.5 episodes that span stations and days, exposure
-estimates between stations, and the feature table as facts of a graph.
+estimates between stations, the areas polluted air comes from, the feature table
+as facts of a graph, and the conditions that go with polluted air.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolith.functions.calendar import epoch_hours
 from aerolith.functions.labels import GUIDELINES, ratio_label, rounded_mean
 from aerolith.operators import geo
 from aerolith.operators.components import connected_components
-from aerolith.operators.joins import unique_stations
+from aerolith.operators.joins import sized_broadcast, unique_stations
+from aerolith.plans import common
 from aerolith.plans.analytics import monthly_station_means
-from aerolith.plans.features import feature_table, station_daily_means
+from aerolith.plans.features import FEATURE_TABLE_SQL, feature_table, station_daily_means
 from aerolith.plans.stations import enriched_stations
+from aerolith.session import written_table
 from aerolith.sources.tables import read_table
 
 POLLUTANTS = ["so2", "no", "no2", "nox", "co", "ox", "nmhc", "ch4", "thc", "spm", "pm25"]
@@ -26,6 +32,22 @@ SAME_PLACE_KM = 0.001
 PLACE_RELATIONS = ["prefecture_en", "city_en", "street_en", "pincode"]
 TIME_RELATIONS = ["hour", "year", "month_name", "weekday_name", "time_of_day", "dayType", "workType", "tHT"]
 
+# Air is followed back from noon for so many hours.
+PATH_HOURS = 24
+PATH_START_HOUR = 12
+KM_PER_DEGREE = 111.195
+KM_PER_HOUR = 3.6  # at 1 m/s
+AREA_DEGREES = 0.25
+# Columns that can set a condition, in the order in which they are combined: those
+# with many values first, and several of those with few values at once.
+CONDITION_STEPS = [["prefecture_en", "month_name"], ["wd_dir", "time_of_day"], ["dayType", "workType", "sp_label"],
+                   ["ws_label", "temp_label", "hum_label"]]
+CONDITION_COLUMNS = ["prefecture_en", "month_name", "time_of_day", "dayType", "workType", "wd_dir", "sp_label",
+                     "ws_label", "temp_label", "hum_label"]
+GUIDELINE_POLLUTANTS = ["so2", "ox", "spm", "co", "pm25", "no2"]
+# A condition is reported if it holds for one in so many labelled readings.
+CONDITION_SUPPORT = 100
+
 
 def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -141,3 +163,115 @@ def temporal_graph_facts(spark: SparkSession, root: str) -> DataFrame:
     return facts("sid", PLACE_RELATIONS, none).union(at_time).filter(
         F.col("subject").isNotNull() & F.col("object").isNotNull()).select(
         "subject", "relation", "object", "time_id").distinct()
+
+
+def hourly_winds(readings: DataFrame, located: DataFrame) -> DataFrame:
+    """Mean wind of each located station and clock hour, with its grid cell.
+
+    ``east`` and ``north`` (m/s) point to where the wind comes from.
+    """
+    ws, wd = F.col("ws"), F.radians("wd")
+    hours = readings.filter(F.col("obsdate").isNotNull() & ws.between(0, 99) & F.col("wd").between(0, 360)).groupBy(
+        "stationid", epoch_hours(F.col("obsdate")).alias("hour")).agg(
+        F.avg(ws * F.sin(wd)).alias("east"), F.avg(ws * F.cos(wd)).alias("north"))
+    return geo.place_cells(hours.join(located.select("stationid", "lat", "lon"), "stationid")).select(
+        "hour", "_band", "_col", F.col("stationid").alias("near"), F.col("lat").alias("_slat"),
+        F.col("lon").alias("_slon"), "east", "north")
+
+
+def _hour_upwind(paths: DataFrame, winds: DataFrame) -> DataFrame:
+    """Positions one hour earlier; paths without a wind in reach end."""
+    earlier = paths.withColumn("hour", F.col("hour") - 1)
+    distance = geo.haversine_km(F.col("lat"), F.col("lon"), F.col("_slat"), F.col("_slon"))
+    near = geo.point_cells(earlier).join(winds, ["hour", "_band", "_col"]).withColumn("km", distance).filter(
+        F.col("km") <= geo.DEFAULT_MAX_KM)
+    # Distances are rounded, so that stations at one point tie and the smaller id wins.
+    nearest = near.groupBy(*paths.columns).agg(
+        F.min(F.struct(F.round("km", 9).alias("km"), "near", "east", "north")).alias("wind"))
+    step = KM_PER_HOUR / KM_PER_DEGREE
+    return nearest.withColumns({
+        "lat": F.col("lat") + F.col("wind.north") * step,
+        "lon": F.col("lon") + F.col("wind.east") * step / F.cos(F.radians("lat"))}).select(*paths.columns)
+
+
+def pm25_source_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Areas that air crossed on its way to the stations, and how often it ended in a polluted day.
+
+    From each station-day with a PM2.5 label the air is followed back hour by
+    hour, against the wind at the nearest station that measured one. Each hour
+    reads only the winds of that clock hour, and its positions are written, so a
+    lost executor costs one step.
+    """
+    located = _located(unique_stations(enriched_stations(spark, root))).checkpoint()
+    winds = written_table(hourly_winds(common.readings(spark, root), located).withColumn(
+        "clock_hour", F.pmod("hour", F.lit(24))).sortWithinPartitions("clock_hour"), "winds")
+    label = ratio_label(rounded_mean(F.col("pm25_daily_mean")), GUIDELINES["pm25"])
+    noon = F.datediff("date", F.lit("1970-01-01").cast("date")).cast("long") * 24 + PATH_START_HOUR
+    paths = written_table(station_daily_means(spark, root).filter(F.col("pm25_daily_mean").isNotNull()).join(
+        located, "stationid").select("stationid", "date", (label != "safe").alias("polluted"),
+                                     noon.alias("hour"), "lat", "lon"), "paths")
+    positions = [paths]
+    for back in range(1, PATH_HOURS + 1):
+        hour_winds = winds.filter(F.col("clock_hour") == (PATH_START_HOUR - back) % 24).drop("clock_hour")
+        positions.append(written_table(_hour_upwind(positions[-1], hour_winds), "paths"))
+    cell = [(F.floor(F.round(x, 6) / AREA_DEGREES) * AREA_DEGREES).alias(f"cell_{x}") for x in ("lat", "lon")]
+    crossed = reduce(DataFrame.union, positions).select("stationid", "date", "polluted", *cell).distinct()
+    areas = crossed.groupBy("cell_lat", "cell_lon").agg(
+        F.count(F.lit(1)).alias("n_paths"), F.count_if("polluted").alias("n_polluted"))
+    return areas.withColumn("share", F.col("n_polluted") / F.col("n_paths"))
+
+
+def pollution_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of place, season, time, wind and weather that go with polluted air.
+
+    Readings are first added up by the values of all ten columns. Columns are then
+    combined step by step: each row counts both with its value and without one.
+    After each step only conditions with enough readings go on, because no
+    condition can hold more often than a part of it.
+    """
+    counts = [f"{kind}_{p}" for p in GUIDELINE_POLLUTANTS for kind in ("n", "bad")]
+    sums = [F.sum(c).alias(c) for c in counts]
+    rows = written_table(feature_table(spark, root).filter(F.col("obsdate").isNotNull()).groupBy(
+        *CONDITION_COLUMNS).agg(*[a for p in GUIDELINE_POLLUTANTS for a in (
+            F.count(f"{p}_label").alias(f"n_{p}"), F.count_if(F.col(f"{p}_label") != "safe").alias(f"bad_{p}"))]),
+        "conditions")
+    total = {c: n or 0 for c, n in rows.agg(*sums).first().asDict().items()}
+    frequent = {p: (F.col(f"n_{p}") > 0) & (F.col(f"n_{p}") * CONDITION_SUPPORT >= total[f"n_{p}"])
+                for p in GUIDELINE_POLLUTANTS}
+    combined: list[str] = []
+    for step in CONDITION_STEPS:
+        for name in step:
+            rows = rows.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
+        rows = written_table(rows.groupBy(*CONDITION_COLUMNS).agg(*sums), "conditions")
+        combined += step
+        # At most CONDITION_SUPPORT conditions for each pollutant and set of columns.
+        kept = rows.groupBy(*combined).agg(*sums).filter(reduce(or_, frequent.values())).select(
+            F.struct(*combined).alias("_kept"))
+        rows = rows.join(sized_broadcast(kept), F.struct(*combined) == F.col("_kept"), "left_semi")
+    found = F.array(*[F.when(frequent[p], F.struct(
+        F.lit(p).alias("pollutant"), F.col(f"n_{p}").alias("n_rows"), F.col(f"bad_{p}").alias("n_polluted"),
+        F.lit(total[f"bad_{p}"] / total[f"n_{p}"] if total[f"n_{p}"] else 0.0).alias("usual")))
+        for p in GUIDELINE_POLLUTANTS])
+    rules = rows.filter(F.coalesce(*CONDITION_COLUMNS).isNotNull()).select(
+        *CONDITION_COLUMNS, F.explode(F.array_compact(found)).alias("r"))
+    return rules.select("r.pollutant", *CONDITION_COLUMNS, "r.n_rows", "r.n_polluted",
+                        (F.col("r.n_polluted") / F.col("r.n_rows") / F.nullif("r.usual", F.lit(0.0))).alias("lift"))
+
+
+# Cross-check in DuckDB: every combination of columns is counted, then the rare ones go.
+_CONDITIONS_SQL = ", ".join(CONDITION_COLUMNS)
+
+POLLUTION_CONDITIONS_SQL = f"""
+WITH f AS (SELECT * FROM ({FEATURE_TABLE_SQL}) WHERE obsdate IS NOT NULL),
+c AS (
+  SELECT {_CONDITIONS_SQL}, {', '.join(f"count({p}_label) AS n_{p}, count(*) FILTER ({p}_label <> 'safe') AS bad_{p}"
+                                       for p in GUIDELINE_POLLUTANTS)}
+  FROM f GROUP BY CUBE ({_CONDITIONS_SQL})
+  HAVING {' AND '.join(f"(grouping({c}) = 1 OR {c} IS NOT NULL)" for c in CONDITION_COLUMNS)}),
+p AS ({' UNION ALL '.join(f"SELECT '{p}' AS pollutant, {_CONDITIONS_SQL}, n_{p} AS n_rows, bad_{p} AS n_polluted FROM c"
+                          for p in GUIDELINE_POLLUTANTS)}),
+t AS (SELECT pollutant, n_rows AS n, n_polluted AS bad FROM p WHERE coalesce({_CONDITIONS_SQL}) IS NULL)
+SELECT p.*, n_polluted / n_rows / nullif(bad / n, 0) AS lift
+FROM p JOIN t USING (pollutant)
+WHERE coalesce({_CONDITIONS_SQL}) IS NOT NULL AND n_rows > 0 AND n_rows * 100 >= n
+"""

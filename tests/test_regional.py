@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import statistics
 from collections import defaultdict
@@ -10,6 +11,7 @@ from aerolith.operators.joins import unique_stations
 from aerolith.plans import features, regional
 from aerolith.plans.analytics import monthly_station_means
 from aerolith.plans.stations import enriched_stations
+from tests.compare import assert_same
 
 
 def _km(a, b):
@@ -97,3 +99,38 @@ def test_facts_are_distinct_and_complete(spark, sf0001):
     want = features.feature_table(spark, sf0001).filter("tid is not null and so2_label is not null").select(
         "sid", "so2_label", "tid").distinct().count()
     assert sum(r[1] == "so2_label" for r in rows) == want
+
+
+def test_pollution_conditions(spark, sf0001):
+    assert assert_same(regional.pollution_conditions(spark, sf0001), sf0001, regional.POLLUTION_CONDITIONS_SQL) > 0
+
+
+def test_source_areas(spark, sf0001):
+    points, winds = _points(spark, sf0001), defaultdict(lambda: defaultdict(list))
+    for r in spark.read.parquet(f"{sf0001}/readings.parquet").select("stationid", "obsdate", "ws", "wd").collect():
+        if r.obsdate and r.stationid in points and None not in (r.ws, r.wd) and 0 <= r.ws <= 99 and 0 <= r.wd <= 360:
+            a = math.radians(r.wd)
+            winds[r.obsdate.replace(minute=0, second=0, microsecond=0)][r.stationid].append(
+                (r.ws * math.sin(a), r.ws * math.cos(a)))
+    paths = defaultdict(set)
+    days = features.feature_table(spark, sf0001).filter("date is not null and pm25_label is not null").select(
+        "stationid", "date", "pm25_label").distinct().collect()
+    for station, day, label in days:
+        if station not in points:
+            continue
+        lat, lon = points[station]
+        time = dt.datetime.combine(day, dt.time(12))
+        for _ in range(25):
+            cell = tuple(math.floor(round(x, 6) / 0.25) * 0.25 for x in (lat, lon))
+            paths[cell].add((station, day, label != "safe"))
+            time -= dt.timedelta(hours=1)
+            near = min(((round(_km((lat, lon), points[s]), 9), s) for s in winds[time]), default=(99, ""))
+            if near[0] > 50:
+                break
+            east, north = (statistics.fmean(v) for v in zip(*winds[time][near[1]]))
+            lat, lon = (lat + north * 3.6 / 111.195,
+                        lon + east * 3.6 / 111.195 / math.cos(math.radians(lat)))
+    got = {(r.cell_lat, r.cell_lon): (r.n_paths, r.n_polluted, r.share)
+           for r in regional.pm25_source_areas(spark, sf0001).collect()}
+    assert got == {c: (len(p), sum(x[2] for x in p), sum(x[2] for x in p) / len(p)) for c, p in paths.items()}
+    assert len(got) > 1
