@@ -292,3 +292,21 @@ def test_spread_only_when_under_split(spark):
     narrow = spark.range(0, 1000, numPartitions=1)
     spread_out = spread(narrow, 8)
     assert spread_out.rdd.getNumPartitions() == 8 and spread_out.count() == 1000
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ranges_of_quantiles_are_sent_to_the_values(spark):
+    from aerolith.operators.quantiles import _in_ranges
+    values = spark.createDataFrame([("a", "v", float(i)) for i in range(100)], "k string, measure string, value double")
+    ranges = spark.createDataFrame([("a", "v", 10.0, 19.0)], "k string, measure string, lo double, hi double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = _in_ranges(values, ranges, ["k"])
+        assert found.count() == 10
+        assert "BroadcastHashJoin" in _plan(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
