@@ -310,3 +310,19 @@ def test_ranges_of_quantiles_are_sent_to_the_values(spark):
         assert "BroadcastHashJoin" in _plan(found)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _one_reading(spark, root):
+    """A table of one reading, made up for the test: 1.5 m/s of wind, nothing else."""
+    import datetime as dt
+
+    from aerolith.schema import MEASURES, READING_SCHEMA
+    at = dt.datetime(2024, 5, 1, 1)
+    spark.createDataFrame([("00000001", at, *[1.5 if m == "ws" else None for m in MEASURES], at, "made-up.csv", 1)],
+                          READING_SCHEMA).write.parquet(f"{root}/readings.parquet")
+    return root
+
+
+def test_conflicting_readings_are_dealt_out_once(spark, tmp_out):
+    from aerolith.plans.quality import conflicting_readings
+    assert _plan(conflicting_readings(spark, _one_reading(spark, tmp_out))).count("Exchange hashpartitioning") == 1
