@@ -326,3 +326,10 @@ def _one_reading(spark, root):
 def test_conflicting_readings_are_dealt_out_once(spark, tmp_out):
     from aerolith.plans.quality import conflicting_readings
     assert _plan(conflicting_readings(spark, _one_reading(spark, tmp_out))).count("Exchange hashpartitioning") == 1
+
+
+def test_versions_are_compared_after_they_are_dealt_out(spark, tmp_out):
+    from aerolith.plans.quality import latest_readings
+    merged = latest_readings(spark, _one_reading(spark, tmp_out))
+    assert merged.count() == 1
+    assert "Aggregate" not in _plan(merged).split("Exchange hashpartitioning")[1]
