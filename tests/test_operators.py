@@ -333,3 +333,10 @@ def test_versions_are_compared_after_they_are_dealt_out(spark, tmp_out):
     merged = latest_readings(spark, _one_reading(spark, tmp_out))
     assert merged.count() == 1
     assert "Aggregate" not in _plan(merged).split("Exchange hashpartitioning")[1]
+
+
+def test_completeness_keeps_one_value_an_hour(spark, tmp_out):
+    from aerolith.plans.quality import data_completeness
+    months = data_completeness(spark, _one_reading(spark, tmp_out))
+    assert [(r.ws_hours, r.pm25_hours, r.hours_reported) for r in months.collect()] == [(1, 0, 1)]
+    assert "partial_max(" not in _plan(months)
