@@ -340,3 +340,10 @@ def test_completeness_keeps_one_value_an_hour(spark, tmp_out):
     months = data_completeness(spark, _one_reading(spark, tmp_out))
     assert [(r.ws_hours, r.pm25_hours, r.hours_reported) for r in months.collect()] == [(1, 0, 1)]
     assert "partial_max(" not in _plan(months)
+
+
+def test_coverage_keeps_one_value_an_hour_for_all_measures(spark, tmp_out):
+    from aerolith.plans.quality import station_coverage
+    found = station_coverage(spark, _one_reading(spark, tmp_out))
+    assert "ws" not in found.first().missing_measures and len(found.first().missing_measures) == 15
+    assert "partial_count(ws" not in _plan(found)
