@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from aerolith.plans.series import hour_grid, interpolate_hours
+from aerolith.plans.series import hour_grid, interpolate_hours, missing_hour_imputation
 
 
 def test_interpolation_matches_brute_force(spark):
@@ -38,3 +38,14 @@ def test_grid_crosses_days(spark):
     df = spark.createDataFrame(rows, "stationid string, hour timestamp_ntz")
     hours = sorted(r.hour for r in hour_grid(df).collect())
     assert len(hours) == 5 and hours[0] == rows[0][1] and hours[-1] == rows[1][1]
+
+
+def _exchanges(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_hours_are_filled_where_readings_were_dealt_out(spark, sf0001):
+    # Whole hours are never shuffled again: neither by hour nor, after the months were added up, by station.
+    dealt = _exchanges(missing_hour_imputation(spark, sf0001))
+    assert dealt and not any(", hour#" in line for line in dealt)
