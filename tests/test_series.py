@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from aerolith.plans.analytics import label_transitions
 from aerolith.plans.series import hour_grid, interpolate_hours, missing_hour_imputation
 
 
@@ -49,3 +50,8 @@ def test_hours_are_filled_where_readings_were_dealt_out(spark, sf0001):
     # Whole hours are never shuffled again: neither by hour nor, after the months were added up, by station.
     dealt = _exchanges(missing_hour_imputation(spark, sf0001))
     assert dealt and not any(", hour#" in line for line in dealt)
+
+
+def test_label_transitions_shuffle_days_only(spark, sf0001):
+    dealt = _exchanges(label_transitions(spark, sf0001))
+    assert dealt and not any("_bucket#" in line or "obsdate#" in line for line in dealt)
