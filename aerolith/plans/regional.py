@@ -14,15 +14,20 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.functions.calendar import epoch_hours
+from aerolith.functions.calendar import epoch_hours, station_id, time_id
+from aerolith.functions.compass import SECTORS
 from aerolith.functions.labels import GUIDELINES, ratio_label, rounded_mean
 from aerolith.operators import geo
 from aerolith.operators.components import connected_components
-from aerolith.operators.joins import sized_broadcast, unique_stations
+from aerolith.operators.joins import sized_broadcast, unique_stations, with_cut_points
 from aerolith.plans import common
 from aerolith.plans.analytics import monthly_station_means
-from aerolith.plans.features import FEATURE_TABLE_SQL, feature_table, station_daily_means
+from aerolith.plans.features import (
+    FEATURE_TABLE_SQL, build_features, checkpointed_cut_points, feature_table, flat_cut_points, guideline_label_columns,
+    quantile_label_columns, station_daily_means, with_means,
+)
 from aerolith.plans.stations import enriched_stations
+from aerolith.schema import LEVELS
 from aerolith.session import written_table
 from aerolith.sources.tables import read_table
 
@@ -30,6 +35,7 @@ POLLUTANTS = ["so2", "no", "no2", "nox", "co", "ox", "nmhc", "ch4", "thc", "spm"
 SAME_VALUE = 1e-9
 SAME_PLACE_KM = 0.001
 PLACE_RELATIONS = ["prefecture_en", "city_en", "street_en", "pincode"]
+WORD_BITS = 62  # states kept in one number
 TIME_RELATIONS = ["hour", "year", "month_name", "weekday_name", "time_of_day", "dayType", "workType", "tHT"]
 
 # Air is followed back from noon for so many hours.
@@ -145,24 +151,66 @@ def place_pm25_estimates(spark: SparkSession, root: str) -> DataFrame:
         "place_id", "year", F.greatest("least", F.least("most", "estimate")).alias("pm25_estimate"), "n_stations")
 
 
+def hourly_states(readings: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``sid, relation, object, tid``: the distinct wind sectors and labels of each station and hour.
+
+    A reading's states are kept as bits of two numbers, which are small to shuffle
+    and merge by "or". Labels of single values are found first, so that only
+    the measures with means over time are dealt out by day.
+    """
+    names = {"wd_dir": SECTORS, **{name: LEVELS for name in (*guideline_label_columns(), *quantile_label_columns())}}
+    states = [(relation, value) for relation, values in names.items() for value in values]
+
+    def bits(labels: dict[str, Column], word: int) -> Column:
+        """The states that ``labels`` hold, of those with a place in this word."""
+        found = F.lit(0).cast("long")
+        for relation, label in labels.items():
+            at = [divmod(states.index((relation, value)), WORD_BITS) for value in names[relation]]
+            if any(w == word for w, _ in at):
+                values = F.array(*[F.lit((w == word) << bit).cast("long") for w, bit in at])
+                place = F.array_position(F.array(*[F.lit(v) for v in names[relation]]), label).cast("int")
+                found = found.bitwiseOR(F.when(label.isNotNull(), F.element_at(values, place)).otherwise(
+                    F.lit(0).cast("long")))
+        return found
+
+    guideline = guideline_label_columns()
+    over_time = {name: guideline.pop(name) for name in ("co_label", "pm25_label", "no2_label")}
+    timed = with_cut_points(readings, flat_cut_points(cuts)).filter(
+        F.col("obsdate").isNotNull())
+    single = common.add_compass(timed).withColumns({**guideline, **quantile_label_columns()})
+    labels = {name: F.col(name) for name in names if name not in over_time}
+    words = range(-(-len(states) // WORD_BITS))
+    rows = with_means(single.select("stationid", "obsdate", "co", "pm25", "no2",
+                                    *[bits(labels, w).alias(f"_w{w}") for w in words])).withColumns(over_time)
+    labels = {name: F.col(name) for name in over_time}
+    hours = rows.groupBy(station_id(F.col("stationid")).alias("sid"), time_id(F.col("obsdate")).alias("tid")).agg(
+        *[F.bit_or(F.col(f"_w{w}").bitwiseOR(bits(labels, w))).alias(f"_w{w}") for w in words])
+    listed = F.array(*[F.struct(F.lit(i // WORD_BITS).alias("word"), F.lit(i % WORD_BITS).alias("bit"),
+                                F.lit(relation).alias("relation"), F.lit(value).alias("object"))
+                       for i, (relation, value) in enumerate(states)])
+    word = F.coalesce(*[F.when(F.col("s.word") == w, F.col(f"_w{w}")) for w in words])
+    return hours.withColumn("s", F.explode(listed)).filter(F.getbit(word, F.col("s.bit")) == 1).select(
+        "sid", "s.relation", "s.object", "tid")
+
+
 def temporal_graph_facts(spark: SparkSession, root: str) -> DataFrame:
     """The feature table as distinct facts: about places of stations, about
     hours, and about the state of a station in an hour."""
-    features = feature_table(spark, root)
-    states = ["wd_dir", *[c for c in features.columns if c.endswith("_label")]]
+    readings = common.readings(spark, root)
+    cuts = checkpointed_cut_points(readings)
+    features = build_features(readings, enriched_stations(spark, root), common.calendar_table(spark, root), cuts=cuts)
 
-    def facts(subject: str, relations: list[str], time_id: Column) -> DataFrame:
+    def facts(subject: str, relations: list[str]) -> DataFrame:
         named = F.create_map(*chain.from_iterable((F.lit(r), F.col(r).cast("string")) for r in relations))
         # Equal rows fuse before they are spread into facts.
-        rows = features.select(F.col(subject).alias("subject"), time_id.alias("time_id"), *relations).distinct()
-        return rows.select("subject", F.explode(named).alias("relation", "object"), "time_id")
-
-    none = F.lit(None).cast("string")
-    at_time = facts("tid", TIME_RELATIONS, none).union(
-        facts("sid", states, F.col("tid")).filter(F.col("time_id").isNotNull()))
-    return facts("sid", PLACE_RELATIONS, none).union(at_time).filter(
-        F.col("subject").isNotNull() & F.col("object").isNotNull()).select(
-        "subject", "relation", "object", "time_id").distinct()
+        rows = features.select(F.col(subject).alias("subject"), *relations).distinct()
+        return rows.select("subject", F.explode(named).alias("relation", "object"),
+                           F.lit(None).cast("string").alias("time_id")).distinct()
+
+    # The three kinds differ in their relations, and each holds a fact once.
+    return facts("sid", PLACE_RELATIONS).union(facts("tid", TIME_RELATIONS)).union(
+        hourly_states(readings, cuts)).filter(
+        F.col("subject").isNotNull() & F.col("object").isNotNull())
 
 
 def hourly_winds(readings: DataFrame, located: DataFrame) -> DataFrame:

@@ -101,6 +101,13 @@ def test_facts_are_distinct_and_complete(spark, sf0001):
     assert sum(r[1] == "so2_label" for r in rows) == want
 
 
+def test_states_of_an_hour_merge_before_they_are_spread(spark, sf0001):
+    plan = regional.temporal_graph_facts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange hashpartitioning" in line and "time_id#" in line and "object#" in line
+                   and "tid#" in line for line in plan.splitlines())
+    assert "bit_or" in plan
+
+
 def test_pollution_conditions(spark, sf0001):
     assert assert_same(regional.pollution_conditions(spark, sf0001), sf0001, regional.POLLUTION_CONDITIONS_SQL) > 0
 
