@@ -18,6 +18,7 @@ from aerolith.functions.calendar import epoch_hours, station_id, time_id
 from aerolith.functions.compass import SECTORS
 from aerolith.functions.labels import GUIDELINES, ratio_label, rounded_mean
 from aerolith.operators import geo
+from aerolith.operators.airpaths import crossed_areas
 from aerolith.operators.components import connected_components
 from aerolith.operators.joins import sized_broadcast, unique_stations, with_cut_points
 from aerolith.plans import common
@@ -38,11 +39,9 @@ PLACE_RELATIONS = ["prefecture_en", "city_en", "street_en", "pincode"]
 WORD_BITS = 62  # states kept in one number
 TIME_RELATIONS = ["hour", "year", "month_name", "weekday_name", "time_of_day", "dayType", "workType", "tHT"]
 
-# Air is followed back from noon for so many hours.
+# Air is followed back from noon for so many hours, a day at most.
 PATH_HOURS = 24
 PATH_START_HOUR = 12
-KM_PER_DEGREE = 111.195
-KM_PER_HOUR = 3.6  # at 1 m/s
 AREA_DEGREES = 0.25
 # Columns that can set a condition, in the order in which they are combined: those
 # with many values first, and several of those with few values at once.
@@ -214,58 +213,37 @@ def temporal_graph_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_winds(readings: DataFrame, located: DataFrame) -> DataFrame:
-    """Mean wind of each located station and clock hour, with its grid cell.
+    """Mean wind of each located station and clock hour, with the day whose paths meet it.
 
-    ``east`` and ``north`` (m/s) point to where the wind comes from.
+    ``east`` and ``north`` (m/s) point to where the wind comes from; ``back`` is
+    how many hours before the start of the paths the hour begins.
     """
     ws, wd = F.col("ws"), F.radians("wd")
-    hours = readings.filter(F.col("obsdate").isNotNull() & ws.between(0, 99) & F.col("wd").between(0, 360)).groupBy(
-        "stationid", epoch_hours(F.col("obsdate")).alias("hour")).agg(
-        F.avg(ws * F.sin(wd)).alias("east"), F.avg(ws * F.cos(wd)).alias("north"))
-    return geo.place_cells(hours.join(located.select("stationid", "lat", "lon"), "stationid")).select(
-        "hour", "_band", "_col", F.col("stationid").alias("near"), F.col("lat").alias("_slat"),
-        F.col("lon").alias("_slon"), "east", "north")
-
-
-def _hour_upwind(paths: DataFrame, winds: DataFrame) -> DataFrame:
-    """Positions one hour earlier; paths without a wind in reach end."""
-    earlier = paths.withColumn("hour", F.col("hour") - 1)
-    distance = geo.haversine_km(F.col("lat"), F.col("lon"), F.col("_slat"), F.col("_slon"))
-    near = geo.point_cells(earlier).join(winds, ["hour", "_band", "_col"]).withColumn("km", distance).filter(
-        F.col("km") <= geo.DEFAULT_MAX_KM)
-    # Distances are rounded, so that stations at one point tie and the smaller id wins.
-    nearest = near.groupBy(*paths.columns).agg(
-        F.min(F.struct(F.round("km", 9).alias("km"), "near", "east", "north")).alias("wind"))
-    step = KM_PER_HOUR / KM_PER_DEGREE
-    return nearest.withColumns({
-        "lat": F.col("lat") + F.col("wind.north") * step,
-        "lon": F.col("lon") + F.col("wind.east") * step / F.cos(F.radians("lat"))}).select(*paths.columns)
+    hour = epoch_hours(F.col("obsdate")) - PATH_START_HOUR
+    measured = readings.filter(F.col("obsdate").isNotNull() & ws.between(0, 99) & F.col("wd").between(0, 360)).select(
+        (F.floor(hour / 24) + 1).cast("long").alias("day"), (24 - F.pmod(hour, F.lit(24))).cast("int").alias("back"),
+        F.col("stationid").alias("near"), (ws * F.sin(wd)).alias("east"), (ws * F.cos(wd)).alias("north"))
+    # Dealt out by day at once, so that paths find the means where they are made.
+    hours = measured.repartition("day").groupBy("day", "back", "near").agg(
+        F.avg("east").alias("east"), F.avg("north").alias("north"))
+    places = located.filter(_finite(F.col("lon"))).select(
+        F.col("stationid").alias("near"), F.col("lat").alias("near_lat"), F.col("lon").alias("near_lon"))
+    return hours.join(sized_broadcast(places), "near")
 
 
 def pm25_source_areas(spark: SparkSession, root: str) -> DataFrame:
     """Areas that air crossed on its way to the stations, and how often it ended in a polluted day.
 
     From each station-day with a PM2.5 label the air is followed back hour by
-    hour, against the wind at the nearest station that measured one. Each hour
-    reads only the winds of that clock hour, and its positions are written, so a
-    lost executor costs one step.
+    hour, against the wind at the nearest station that measured one.
     """
     located = _located(unique_stations(enriched_stations(spark, root))).checkpoint()
-    winds = written_table(hourly_winds(common.readings(spark, root), located).withColumn(
-        "clock_hour", F.pmod("hour", F.lit(24))).sortWithinPartitions("clock_hour"), "winds")
     label = ratio_label(rounded_mean(F.col("pm25_daily_mean")), GUIDELINES["pm25"])
-    noon = F.datediff("date", F.lit("1970-01-01").cast("date")).cast("long") * 24 + PATH_START_HOUR
-    paths = written_table(station_daily_means(spark, root).filter(F.col("pm25_daily_mean").isNotNull()).join(
-        located, "stationid").select("stationid", "date", (label != "safe").alias("polluted"),
-                                     noon.alias("hour"), "lat", "lon"), "paths")
-    positions = [paths]
-    for back in range(1, PATH_HOURS + 1):
-        hour_winds = winds.filter(F.col("clock_hour") == (PATH_START_HOUR - back) % 24).drop("clock_hour")
-        positions.append(written_table(_hour_upwind(positions[-1], hour_winds), "paths"))
-    cell = [(F.floor(F.round(x, 6) / AREA_DEGREES) * AREA_DEGREES).alias(f"cell_{x}") for x in ("lat", "lon")]
-    crossed = reduce(DataFrame.union, positions).select("stationid", "date", "polluted", *cell).distinct()
-    areas = crossed.groupBy("cell_lat", "cell_lon").agg(
-        F.count(F.lit(1)).alias("n_paths"), F.count_if("polluted").alias("n_polluted"))
+    paths = station_daily_means(spark, root).filter(F.col("pm25_daily_mean").isNotNull()).join(
+        sized_broadcast(located), "stationid").select(
+        F.unix_date("date").cast("long").alias("day"), "lat", "lon", (label != "safe").alias("polluted"))
+    areas = crossed_areas(hourly_winds(common.readings(spark, root), located), paths, PATH_HOURS, AREA_DEGREES).groupBy(
+        "cell_lat", "cell_lon").agg(F.sum("n_paths").alias("n_paths"), F.sum("n_polluted").alias("n_polluted"))
     return areas.withColumn("share", F.col("n_polluted") / F.col("n_paths"))
 
 

@@ -7,6 +7,9 @@ import math
 import statistics
 from collections import defaultdict
 
+import numpy as np
+
+from aerolith.operators.airpaths import crossed_areas, nearest_points
 from aerolith.operators.joins import unique_stations
 from aerolith.plans import features, regional
 from aerolith.plans.analytics import monthly_station_means
@@ -141,3 +144,29 @@ def test_source_areas(spark, sf0001):
            for r in regional.pm25_source_areas(spark, sf0001).collect()}
     assert got == {c: (len(p), sum(x[2] for x in p), sum(x[2] for x in p) / len(p)) for c, p in paths.items()}
     assert len(got) > 1
+
+
+def test_nearest_points_among_many():
+    # Made-up points on a coarse grid, so that many distances are equal.
+    rng = np.random.default_rng(3)
+    for n in (1, 9, 400):
+        (lat, lon), (to_lat, to_lon) = (np.round([35, 135] + rng.normal(size=(k, 2)), 1).T for k in (300, n))
+        got = nearest_points(lat, lon, to_lat, to_lon)
+        for i, point in enumerate(zip(lat, lon)):
+            km, first = min((round(_km(point, goal), 9), j) for j, goal in enumerate(zip(to_lat, to_lon)))
+            assert got[i] == (first if km <= 50 else -1)
+
+
+def test_paths_are_not_compared_with_all_winds_around(spark, sf0001):
+    plan = regional.pm25_source_areas(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "_band" not in plan and "/paths-" not in plan
+    assert "FlatMapCoGroupsInPandas" in plan
+
+
+def test_days_without_winds_or_paths(spark):
+    winds = spark.createDataFrame([(1, 1, "a", 35.1, 135.1, 0.0, 10.0)],
+                                  "day long, back int, near string, near_lat double, near_lon double, east double, north double")
+    paths = spark.createDataFrame([(2, 35.1, 135.1, True), (2, 35.1, 135.1, False)],
+                                  "day long, lat double, lon double, polluted boolean")
+    assert [tuple(r) for r in crossed_areas(winds, paths, 24, 0.25).collect()] == [(35.0, 135.0, 2, 1)]
+    assert crossed_areas(winds, paths.filter("day = 1"), 24, 0.25).count() == 0
