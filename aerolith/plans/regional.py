@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.functions.calendar import epoch_hours, station_id, time_id
+from aerolith.functions.calendar import TIME_OF_DAY_BANDS, TIME_OF_DAY_OTHER, epoch_hours, station_id, time_id
 from aerolith.functions.compass import SECTORS
 from aerolith.functions.labels import GUIDELINES, ratio_label, rounded_mean
 from aerolith.operators import geo
@@ -49,6 +49,15 @@ CONDITION_STEPS = [["prefecture_en", "month_name"], ["wd_dir", "time_of_day"], [
                    ["ws_label", "temp_label", "hum_label"]]
 CONDITION_COLUMNS = ["prefecture_en", "month_name", "time_of_day", "dayType", "workType", "wd_dir", "sp_label",
                      "ws_label", "temp_label", "hum_label"]
+# Values of all these columns but the first are kept as four bits each of one number.
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
+          "November", "December"]
+CONDITION_VALUES = {
+    "month_name": MONTHS,
+    "time_of_day": [*dict.fromkeys([*(name for *_, name in TIME_OF_DAY_BANDS), TIME_OF_DAY_OTHER])],
+    "dayType": ["weekend", "weekDay"], "workType": ["holiday", "workday"], "wd_dir": SECTORS,
+    **{name: LEVELS for name in ("sp_label", "ws_label", "temp_label", "hum_label")}}
+VALUE_BITS = 4
 GUIDELINE_POLLUTANTS = ["so2", "ox", "spm", "co", "pm25", "no2"]
 # A condition is reported if it holds for one in so many labelled readings.
 CONDITION_SUPPORT = 100
@@ -247,18 +256,38 @@ def pm25_source_areas(spark: SparkSession, root: str) -> DataFrame:
     return areas.withColumn("share", F.col("n_polluted") / F.col("n_paths"))
 
 
+def _packed_values() -> Column:
+    """The values of ``CONDITION_VALUES`` as one number, with zeros for NULL."""
+    places = [F.coalesce(F.array_position(F.array(*map(F.lit, values)), F.col(name)), F.lit(0)).cast("long")
+              for name, values in CONDITION_VALUES.items()]
+    return reduce(Column.bitwiseOR, [F.shiftleft(place, VALUE_BITS * i) for i, place in enumerate(places)])
+
+
+def _value_mask(names: list[str]) -> int:
+    return sum((2 ** VALUE_BITS - 1) << VALUE_BITS * i for i, name in enumerate(CONDITION_VALUES) if name in names)
+
+
+def _unpacked_values() -> list[Column]:
+    places = [F.shiftright("packed", VALUE_BITS * i).bitwiseAND(F.lit(2 ** VALUE_BITS - 1)).cast("int")
+              for i in range(len(CONDITION_VALUES))]
+    return [F.when(place > 0, F.element_at(F.array(*map(F.lit, values)), F.greatest(place, F.lit(1)))).alias(name)
+            for place, (name, values) in zip(places, CONDITION_VALUES.items())]
+
+
 def pollution_conditions(spark: SparkSession, root: str) -> DataFrame:
     """Combinations of place, season, time, wind and weather that go with polluted air.
 
     Readings are first added up by the values of all ten columns. Columns are then
     combined step by step: each row counts both with its value and without one.
     After each step only conditions with enough readings go on, because no
-    condition can hold more often than a part of it.
+    condition can hold more often than a part of it. Nine of the columns travel
+    as one number, which is small to shuffle.
     """
     counts = [f"{kind}_{p}" for p in GUIDELINE_POLLUTANTS for kind in ("n", "bad")]
     sums = [F.sum(c).alias(c) for c in counts]
+    values = ["prefecture_en", "packed"]
     rows = written_table(feature_table(spark, root).filter(F.col("obsdate").isNotNull()).groupBy(
-        *CONDITION_COLUMNS).agg(*[a for p in GUIDELINE_POLLUTANTS for a in (
+        "prefecture_en", _packed_values().alias("packed")).agg(*[a for p in GUIDELINE_POLLUTANTS for a in (
             F.count(f"{p}_label").alias(f"n_{p}"), F.count_if(F.col(f"{p}_label") != "safe").alias(f"bad_{p}"))]),
         "conditions")
     total = {c: n or 0 for c, n in rows.agg(*sums).first().asDict().items()}
@@ -267,19 +296,25 @@ def pollution_conditions(spark: SparkSession, root: str) -> DataFrame:
     combined: list[str] = []
     for step in CONDITION_STEPS:
         for name in step:
-            rows = rows.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
-        rows = written_table(rows.groupBy(*CONDITION_COLUMNS).agg(*sums), "conditions")
+            if name in CONDITION_VALUES:
+                without = F.col("packed").bitwiseAND(F.lit(~_value_mask([name])).cast("long"))
+                rows = rows.withColumn("packed", F.explode(F.array_distinct(F.array("packed", without))))
+            else:
+                rows = rows.withColumn(name, F.explode(F.array_distinct(F.array(name, F.lit(None)))))
+        rows = written_table(rows.groupBy(*values).agg(*sums), "conditions")
         combined += step
         # At most CONDITION_SUPPORT conditions for each pollutant and set of columns.
-        kept = rows.groupBy(*combined).agg(*sums).filter(reduce(or_, frequent.values())).select(
-            F.struct(*combined).alias("_kept"))
-        rows = rows.join(sized_broadcast(kept), F.struct(*combined) == F.col("_kept"), "left_semi")
+        within = F.col("packed").bitwiseAND(F.lit(_value_mask(combined)).cast("long"))
+        part = [F.col("prefecture_en"), within.alias("part")]
+        kept = rows.groupBy(*part).agg(*sums).filter(reduce(or_, frequent.values())).select(
+            F.struct("prefecture_en", "part").alias("_kept"))
+        rows = rows.join(sized_broadcast(kept), F.struct(*part) == F.col("_kept"), "left_semi")
     found = F.array(*[F.when(frequent[p], F.struct(
         F.lit(p).alias("pollutant"), F.col(f"n_{p}").alias("n_rows"), F.col(f"bad_{p}").alias("n_polluted"),
         F.lit(total[f"bad_{p}"] / total[f"n_{p}"] if total[f"n_{p}"] else 0.0).alias("usual")))
         for p in GUIDELINE_POLLUTANTS])
-    rules = rows.filter(F.coalesce(*CONDITION_COLUMNS).isNotNull()).select(
-        *CONDITION_COLUMNS, F.explode(F.array_compact(found)).alias("r"))
+    rules = rows.filter(F.col("prefecture_en").isNotNull() | (F.col("packed") != 0)).select(
+        "prefecture_en", *_unpacked_values(), F.explode(F.array_compact(found)).alias("r"))
     return rules.select("r.pollutant", *CONDITION_COLUMNS, "r.n_rows", "r.n_polluted",
                         (F.col("r.n_polluted") / F.col("r.n_rows") / F.nullif("r.usual", F.lit(0.0))).alias("lift"))
 

@@ -115,6 +115,11 @@ def test_pollution_conditions(spark, sf0001):
     assert assert_same(regional.pollution_conditions(spark, sf0001), sf0001, regional.POLLUTION_CONDITIONS_SQL) > 0
 
 
+def test_conditions_are_counted_by_small_keys(spark, sf0001):
+    counted = spark.read.parquet(*regional.pollution_conditions(spark, sf0001).inputFiles())
+    assert [name for name, kind in counted.dtypes if kind == "string"] == ["prefecture_en"]
+
+
 def test_source_areas(spark, sf0001):
     points, winds = _points(spark, sf0001), defaultdict(lambda: defaultdict(list))
     for r in spark.read.parquet(f"{sf0001}/readings.parquet").select("stationid", "obsdate", "ws", "wd").collect():
