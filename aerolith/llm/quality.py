@@ -95,7 +95,7 @@ def profile(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     no_mark = F.regexp_replace(no_digit, r"[.,;:!?'\"()\-]+", "")
     no_symbol = F.regexp_replace(no_mark, r"[^\p{L}\s]+", "")
     all_common = sorted({w for words in COMMON_WORDS.values() for w in words})
-    common = F.filter(F.transform("w", lambda w: F.lower(F.regexp_replace(w, r"[.,;:!?]+$", ""))),
+    common = F.filter(F.transform("w", lambda w: F.lower(F.rtrim(w, F.lit(".,;:!?")))),
                       lambda w: w.isin(all_common))
     counted = cut.select(
         "doc_id", "lang", F.size("w").cast("long").alias("n_words"),

@@ -354,3 +354,10 @@ def test_long_insults_are_learned(spark):
     labels = spark.createDataFrame([(i, y) for i, y, _ in rows if i < 280], "doc_id long, toxic int")
     got = docs.select("doc_id", toxicity.toxicity_score(docs, labels).alias("score")).collect()
     assert all((r.score >= toxicity.THRESHOLD) == bool(rows[r.doc_id][1]) for r in got if r.doc_id >= 280)
+
+
+def test_common_words_are_found_without_a_pattern_for_each_word(spark):
+    docs = spark.createDataFrame([(1, "The, cat and THE!? dog", "en")], "doc_id long, text string, lang string")
+    found = quality.profile(docs)
+    assert "regexp_replace(lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.first()["words"][0] == 0.4
