@@ -37,6 +37,9 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 CACHE_ENTRIES = 350_000
 # Long ones count by their length too: characters of text that are remembered at most.
 CACHE_CHARACTERS = 20_000_000
+# Rows that a worker codes and hands back at a time. Spark sends thousands at once,
+# whose ids would take several times the memory of their texts.
+SLICE_ROWS = 128
 
 
 class PerfectHash:

@@ -30,7 +30,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm.bpe import SPLIT_PATTERN, read_ranks
+from aerolith.llm.bpe import SLICE_ROWS, SPLIT_PATTERN, read_ranks
 from aerolith.session import written_table
 from aerolith.sources.tables import read_table
 
@@ -155,9 +155,13 @@ class Bm25Index:
         n = len(documents)
         sizes = np.array([len(d) for d in documents])
         terms = len(table.spread)
-        keys = np.concatenate([d.astype(np.int64) * n + i for i, d in enumerate(documents)])
+        # The keys of all tokens are the largest arrays here, so they are kept short.
+        kind = np.uint32 if terms * n < 1 << 32 else np.int64
+        keys = np.concatenate(documents).astype(kind, copy=False)
+        keys *= kind(n)
+        keys += np.repeat(np.arange(n, dtype=kind), sizes)
         keys, counts = np.unique(keys, return_counts=True)
-        term, self.document = np.divmod(keys, n)
+        term, self.document = (part.astype(np.int64) for part in np.divmod(keys, kind(n)))
         self.starts = np.searchsorted(term, np.arange(terms + 1))
         spread = np.diff(self.starts)
         self.idf = table.idf()
@@ -269,26 +273,38 @@ def share_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:
         read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
 
 
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few rows at a time, so that what is made of them takes little memory."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
+def coded_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, ids, counted`` of batches of ids and texts; see ``_coded``."""
+    tokenize = Tokenizer(ranks)
+    spread, count, tokens = np.zeros(max(ranks.values(), default=0) + 1, np.int64), 0, 0
+    names = ["doc_id", "ids", "counted"]
+    for batch in _sliced(batches):
+        ids = [tokenize(value.as_py() or "") for value in batch.column(1)]
+        for document in ids:
+            spread[np.unique(document)] += 1
+        count, tokens = count + len(ids), tokens + sum(map(len, ids))
+        yield pa.RecordBatch.from_arrays([
+            batch.column(0), pa.array([d.tobytes() for d in ids], pa.binary()),
+            pa.nulls(len(ids), pa.binary())], names)
+    counted = np.array([count, tokens, *spread], "<i8").tobytes()
+    yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
+                                      pa.array([counted], pa.binary())], names)
+
+
 def _coded(docs: DataFrame, text: str, id_col: str, ranks: Broadcast) -> DataFrame:
     """``doc_id, ids, counted``: the token ids of every document as packed
     integers. Each task adds a row without ids, whose ``counted`` holds the number
     of its documents, of their tokens, and of documents with each token id."""
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = Tokenizer(ranks.value)
-        spread, count, tokens = np.zeros(max(ranks.value.values(), default=0) + 1, np.int64), 0, 0
-        names = ["doc_id", "ids", "counted"]
-        for batch in batches:
-            ids = [tokenize(value.as_py() or "") for value in batch.column(1)]
-            for document in ids:
-                spread[np.unique(document)] += 1
-            count, tokens = count + len(ids), tokens + sum(map(len, ids))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([d.tobytes() for d in ids], pa.binary()),
-                pa.nulls(len(ids), pa.binary())], names)
-        counted = np.array([count, tokens, *spread], "<i8").tobytes()
-        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
-                                          pa.array([counted], pa.binary())], names)
+        return coded_batches(batches, ranks.value)
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         coded, "doc_id long, ids binary, counted binary")
@@ -352,7 +368,7 @@ def _dealt(coded: DataFrame, table: Broadcast, shard_documents: int) -> tuple[Da
 
     def sharded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         embed, (splits, first) = Embedding(table.value), tree.value
-        for batch in batches:
+        for batch in _sliced(batches):
             shards = []
             for ids in _documents(batch.column(1)):
                 group = group_of(embed(ids), splits)

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -64,6 +65,16 @@ def test_columns(spark):
         assert bytes(r.back).decode() == (texts[r.doc_id] or "")
 
 
+def test_large_batches_are_packed_a_few_rows_at_a_time():
+    texts = [None if i % 7 == 0 else f"text {i} " * (i % 5) for i in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(texts)], ["doc_id", "text"])
+    *coded, counted = packing.coded_batches(iter([batch]), VOCABULARY.ranks)
+    tokenize = packing.Tokenizer(VOCABULARY.ranks)
+    assert max(map(len, coded)) <= packing.SLICE_ROWS
+    assert [ids for part in coded for ids in part["ids"].to_pylist()] == [tokenize(t or "").tobytes() for t in texts]
+    assert np.frombuffer(counted["counted"][0].as_py(), "<i8")[0] == 1000
+
+
 @pytest.mark.parametrize("lengths", [[1], [5, 1, 1], [8], [100, 3, 64], [7] * 40])
 def test_sequences_partition_all_tokens(lengths):
     pieces = list(packing.cut_sequences(lengths, 16))
