@@ -16,6 +16,7 @@ import base64
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -206,19 +207,29 @@ def share_vocabulary(spark: SparkSession, path: str | None = None,
     return spark.sparkContext.broadcast(Vocabulary(read_ranks(path), pattern))
 
 
-def _slices(column: pa.Array, rows: int = 128):
-    """A few rows at a time, so that their strings and ids fit in memory."""
-    for at in range(0, len(column), rows):
-        yield column.slice(at, rows).to_pylist()
+def encoded(columns: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    """Lists of token ids of text columns, ``SLICE_ROWS`` rows at a time."""
+    for column in columns:
+        for at in range(0, len(column), SLICE_ROWS):
+            parts = vocabulary.encode(column.slice(at, SLICE_ROWS).to_pylist())
+            ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate(parts))
+
+
+def decoded(columns: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    """Binary texts of columns of token ids, ``SLICE_ROWS`` rows at a time."""
+    for column in columns:
+        values = column.values.to_numpy(zero_copy_only=False)
+        for at in range(0, len(column), SLICE_ROWS):
+            ends = column.slice(at, SLICE_ROWS).offsets.to_pylist()
+            yield pa.array([vocabulary.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
 
 
 def encode(text: str | Column, vocabulary: Broadcast) -> Column:
     """``array<int>`` of token ids of a text column; NULL gives no ids."""
 
-    def ids(column: pa.Array) -> pa.Array:
-        parts = [ids for texts in _slices(column) for ids in vocabulary.value.encode(texts)]
-        ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *parts]))
+    def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encoded(columns, vocabulary.value)
 
     return F.arrow_udf(ids, "array<int>")(text)
 
@@ -226,11 +237,8 @@ def encode(text: str | Column, vocabulary: Broadcast) -> Column:
 def decode(ids: str | Column, vocabulary: Broadcast) -> Column:
     """``binary`` text of a column of token ids; NULL gives empty text."""
 
-    def text(column: pa.Array) -> pa.Array:
-        values = column.values.to_numpy(zero_copy_only=False)
-        ends = column.offsets.to_pylist()
-        get = vocabulary.value.decode
-        return pa.array([get(values[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
+    def text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return decoded(columns, vocabulary.value)
 
     return F.arrow_udf(text, "binary")(F.coalesce(ids, F.array().cast("array<int>")))
 

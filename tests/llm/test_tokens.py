@@ -65,6 +65,16 @@ def test_columns(spark):
         assert bytes(r.back).decode() == (texts[r.doc_id] or "")
 
 
+def test_large_batches_are_coded_a_few_rows_at_a_time():
+    texts = [None if i % 7 == 0 else f"text {i} " * (i % 5) for i in range(1000)]
+    coded = list(bpe.encoded(iter([pa.array(texts[:900]), pa.array(texts[900:])]), VOCABULARY))
+    assert max(map(len, coded)) <= bpe.SLICE_ROWS
+    assert [ids for part in coded for ids in part.to_pylist()] == [LIBRARY.encode_ordinary(t or "") for t in texts]
+    back = list(bpe.decoded(iter([pa.concat_arrays(coded)]), VOCABULARY))
+    assert max(map(len, back)) <= bpe.SLICE_ROWS
+    assert [t.decode() for part in back for t in part.to_pylist()] == [t or "" for t in texts]
+
+
 def test_large_batches_are_packed_a_few_rows_at_a_time():
     texts = [None if i % 7 == 0 else f"text {i} " * (i % 5) for i in range(1000)]
     batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(texts)], ["doc_id", "text"])
